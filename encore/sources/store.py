@@ -95,3 +95,53 @@ class VersionedTable:
         entry = self.spark.createDataFrame([(version, path, note)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
         return read_parquet(self.spark, path)
+
+
+class ChangelogTable:
+    """A keyed table kept as committed change batches, for streaming sinks.
+
+    Each micro-batch appends only its changed rows (with its batch id) and
+    then commits one log row; a replayed batch id that is already committed
+    is skipped, which makes the sink exactly-once. Readers take the newest
+    row per key, so a write costs the size of the change, not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.log_path = f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
+        except AnalysisException:
+            return None
+
+    def committed_batches(self) -> list:
+        """(version, path) of every committed batch: one small row each."""
+        log = self._log()
+        if log is None:
+            return []
+        return [(r["version"], r["path"]) for r in log.select("version", "path").collect()]
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if any(v == batch_id for v, _ in self.committed_batches()):
+            return
+        path = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        write_parquet(batch.withColumn("__batch", F.lit(batch_id).cast("bigint")), path)
+        entry = self.spark.createDataFrame([(batch_id, path, None)], COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self.log_path)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The newest committed row per key."""
+        paths = [p for _, p in self.committed_batches()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
+        rows = self.spark.read.schema(full).parquet(*paths)
+        values = [f.name for f in schema.fields if f.name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
+        return latest.select(*self.keys, *[F.col(f"__v.{v}").alias(v) for v in values]).select(
+            *[f.name for f in schema.fields]
+        )
