@@ -235,3 +235,98 @@ def overlap_by_activity_band(train: DataFrame, overlaps: DataFrame) -> DataFrame
         .groupBy(power_of_two_band(F.col("t")).alias("band"))
         .agg(F.count(F.lit(1)).alias("n_users"), F.avg("overlap").alias("score"))
     )
+
+
+def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataFrame:
+    """Add ``rank`` (1-based) in a total order, without a single-task sort.
+
+    Rows are range-partitioned on the order and sorted within partitions, so
+    a row's monotonically increasing id is (partition << 33) + its position
+    in the partition. Per-partition counts (one row per partition, a bounded
+    table) give each partition's offset. ``order`` must be a total order.
+    """
+    spark = df.sparkSession
+    n = n_parts or max(2, spark.sparkContext.defaultParallelism)
+    from pyspark.sql import Window
+
+    parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "__mid", F.monotonically_increasing_id()
+    )
+    parts = parts.withColumn("__pid", F.shiftright(F.col("__mid"), 33)).withColumn(
+        "__local", F.col("__mid") - F.shiftleft(F.col("__pid"), 33) + 1
+    )
+    counts = parts.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    return parts.join(F.broadcast(offsets), "__pid").select(
+        *df.columns, (F.col("__off") + F.col("__local")).cast("bigint").alias("rank")
+    )
+
+
+def popularity_overlap(
+    train: DataFrame, heldout: DataFrame, catalog: DataFrame, bucket: int = 4096
+) -> DataFrame:
+    """Per-user overlap of the popularity model without ranking every pair.
+
+    Every user ranks the same list (catalog artists with training plays, by
+    total training plays, ties to the lower id) minus its own training
+    artists. With r(a) the global rank of artist a, a held-out artist h that
+    the user did not train on sits at position r(h) - #{t in T(u): r(t) <
+    r(h)} of the user's list, and is a hit when that is at most x(u).
+
+    The count of training artists ranked above h is a running count per
+    user, split into rank buckets of ``bucket`` ranks: per-(user, bucket)
+    totals (prefix-summed per user) plus a running count inside the bucket.
+    No group holds more than ``bucket`` rows or one row per bucket, so even a
+    user with a third of all plays is spread over many tasks. The work grows
+    with the play rows, not with users x artists.
+    """
+    from pyspark.sql import Window
+
+    ids = catalog.select("artist_id").distinct()
+    pop = train.groupBy("artist_id").agg(F.sum("play_count").alias("s")).join(ids, "artist_id", "left_semi")
+    ranks = global_rank(pop, [F.desc("s"), F.asc("artist_id")]).select("artist_id", "rank")
+    users_x = evaluated_users(train, heldout)
+    tpairs = pairs_of(train)
+    t_rows = tpairs.join(ranks, "artist_id").select("user_id", "rank", F.lit(1).alias("is_train"))
+    h_rows = (
+        pairs_of(heldout)
+        .join(users_x.select("user_id"), "user_id", "left_semi")
+        .join(tpairs, ["user_id", "artist_id"], "left_anti")
+        .join(ranks, "artist_id")
+        .select("user_id", "rank", F.lit(0).alias("is_train"))
+    )
+    rows = t_rows.unionByName(h_rows).withColumn("b", F.floor((F.col("rank") - 1) / bucket))
+    per_bucket = rows.groupBy("user_id", "b").agg(F.sum("is_train").alias("nb"))
+    before = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("user_id", "b", F.coalesce(F.sum("nb").over(before), F.lit(0)).alias("pre"))
+    inside = Window.partitionBy("user_id", "b").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    held = (
+        rows.withColumn("within", F.coalesce(F.sum("is_train").over(inside), F.lit(0)))
+        .where(F.col("is_train") == 0)
+        .join(prefix, ["user_id", "b"])
+        .select("user_id", (F.col("rank") - F.col("pre") - F.col("within")).alias("position"))
+    )
+    hits = (
+        held.join(users_x, "user_id")
+        .where(F.col("position") <= F.col("x"))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+    return users_x.join(hits, "user_id", "left").select(
+        "user_id",
+        F.col("x").cast("bigint").alias("x"),
+        F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"),
+        (F.coalesce(F.col("hits"), F.lit(0)) / F.col("x")).cast("double").alias("overlap"),
+    )
+
+
+def popularity_evaluate(train: DataFrame, heldouts: dict, catalog: DataFrame) -> DataFrame:
+    """(heldout, n_users, score) of the popularity model on each split."""
+    out = None
+    for name, df in heldouts.items():
+        part = popularity_overlap(train, df, catalog).agg(
+            F.count(F.lit(1)).alias("n_users"), F.avg("overlap").alias("score")
+        ).select(F.lit(name).alias("heldout"), "n_users", "score")
+        out = part if out is None else out.unionByName(part)
+    return out

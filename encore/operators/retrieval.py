@@ -46,6 +46,23 @@ def _stack(features: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in features.to_numpy()])
 
 
+def _best_columns(scores: np.ndarray, take: int) -> np.ndarray:
+    """Columns of the ``take`` best scores, ties to the lower column.
+
+    Columns are in item-id order. A linear-time partition finds the cut
+    score; every column at or above it is kept (so ties at the cut are all
+    seen) and only those are sorted.
+    """
+    n = scores.shape[0]
+    if take < n:
+        cut = -np.partition(-scores, take - 1)[take - 1]
+        cand = np.flatnonzero(scores >= cut)
+    else:
+        cand = np.flatnonzero(np.isfinite(scores))
+    order = np.lexsort((cand, -scores[cand]))
+    return cand[order[:take]]
+
+
 def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     """Top-k items of one grid cell for each user of the cell."""
     empty = pd.DataFrame({"user_id": [], "k": [], "item_id": [], "score": []}).astype(
@@ -80,20 +97,15 @@ def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     for start in range(0, len(user_ids), ROW_CHUNK):
         stop = min(start + ROW_CHUNK, len(user_ids))
         S = U[start:stop] @ V.T
-        allowed = np.ones(S.shape, dtype=bool)
         if ex_rows is not None:
             sel = (ex_rows >= start) & (ex_rows < stop)
-            allowed[ex_rows[sel] - start, ex_cols[sel]] = False
-        S = np.where(allowed, S, -np.inf)
-        # Stable sort of descending scores over items sorted by id: ties
-        # keep the lower id first.
-        order = np.argsort(-S, axis=1, kind="stable")
-        n_allowed = allowed.sum(axis=1)
+            S[ex_rows[sel] - start, ex_cols[sel]] = -np.inf
+        n_allowed = np.isfinite(S).sum(axis=1)
         for row in range(stop - start):
             take = int(min(ks[start + row], n_allowed[row]))
             if take <= 0:
                 continue
-            cols = order[row, :take]
+            cols = _best_columns(S[row], take)
             out_u.append(np.full(take, user_ids[start + row], dtype=np.int64))
             out_k.append(np.full(take, ks[start + row], dtype=np.int64))
             out_i.append(item_ids[cols])
@@ -168,10 +180,12 @@ def top_k_items(
         )
         right = right.unionByName(ex)
 
-    # An explicit partition count keeps one cell per task even when the
-    # inputs are small in bytes: the work is in the products, not the rows.
-    left = left.repartition(n_cells, "ub", "ib")
-    right = right.repartition(n_cells, "ub", "ib")
+    # An explicit partition count keeps cells spread over the cores even when
+    # the inputs are small in bytes (the work is in the products, not the
+    # rows); past a few tasks per core, several cells share a task.
+    n_parts = min(n_cells, max(4 * parallelism, spark.sparkContext.defaultParallelism))
+    left = left.repartition(n_parts, "ub", "ib")
+    right = right.repartition(n_parts, "ub", "ib")
     leaders = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(_score_cell, TOP_SCHEMA)
 
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))

@@ -152,11 +152,7 @@ def evaluate_factors_cold_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap metric for a model ranking artists by total training plays."""
     p = prepare(spark, data_dir, persist=True)
-    users = p.train.select("user_id").distinct()
-    user_factors, item_factors = ev.popularity_factors(p.train, users)
-    return ev.evaluate_many(
-        p.train, {"validation": p.validation, "test": p.test}, p.data.catalog, user_factors, item_factors
-    )
+    return ev.popularity_evaluate(p.train, {"validation": p.validation, "test": p.test}, p.data.catalog)
 
 
 def evaluation_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:

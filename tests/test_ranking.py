@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from encore.operators import evaluation as ev
@@ -80,3 +81,22 @@ def test_unseen_candidates_exclude_training_pairs(hand, spark):
     got = {(r["user_id"], r["artist_id"]) for r in ev.unseen_candidates(users, cands, train, items_per_block=2, users_per_block=2).collect()}
     want = {(u, i) for u in TRAIN for i in range(1, 10) if i not in TRAIN[u]}
     assert got == want
+
+
+def test_popularity_shortcut_equals_full_ranking(spark, sf_dir):
+    from encore.plans.evaluation import prepare
+
+    p = prepare(spark, sf_dir, persist=True)
+    users = p.train.select("user_id").distinct()
+    uf, itf = ev.popularity_factors(p.train, users)
+    full = {tuple(r) for r in ev.user_overlap(p.train, p.test, p.data.catalog, uf, itf).collect()}
+    fast = ev.popularity_overlap(p.train, p.test, p.data.catalog, bucket=64)
+    assert {tuple(r) for r in fast.collect()} == full
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(500)], "id bigint, s bigint")
+    ranked = ev.global_rank(df, [F.desc("s"), F.asc("id")], n_parts=7).collect()
+    want = sorted(range(500), key=lambda i: (-((i * 37) % 101), i))
+    assert [r["id"] for r in sorted(ranked, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 501))
