@@ -81,9 +81,10 @@ def alias_closure(aliases: DataFrame) -> DataFrame:
     from x applies t while the current id is a misspelt id with a different
     target. Pointer jumping doubles the resolved walk length per round, so a
     chain of length L needs about log2(L) rounds of one join each; each round
-    ends with a checkpoint, which cuts the lineage, and one scalar count. A round that resolves no new id
-    proves that every id still open lies on or leads into a cycle: any longer
-    chain would have had a node exactly at the new distance.
+    ends with a checkpoint, which cuts the lineage, and one scalar count.
+    A round that resolves no new id proves that every id still open lies on
+    or leads into a cycle: any longer chain would have had a node exactly at
+    the new distance.
 
     Output: (bad_id, final_id, hops, in_cycle); final_id and hops are NULL on
     cycles, a self-map has hops 0.

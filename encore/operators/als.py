@@ -3,8 +3,8 @@
 The model is Spark ML's ALS with implicit preferences: play counts are the
 confidence 1 + alpha * count of the Hu-Koren-Volinsky objective, and the
 count-weighted regularization of Zhou et al. is Spark's. The defaults are
-the settings of the original job: 5 iterations, lambda 0.01, alpha 0.01,
-seed 345. ``pyspark.ml`` defaults differ (10, 0.1, 1.0), so they are always
+the recommender's settings: 5 iterations, lambda 0.01, alpha 0.01, seed
+345. ``pyspark.ml`` defaults differ (10, 0.1, 1.0), so they are always
 set explicitly. Repeated (user, artist) rows are not merged: each is its own
 observation.
 """

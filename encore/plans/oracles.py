@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, kept as ``sql/<job>.sql`` beside the plans.
+"""Plain-SQL statements of the jobs, kept as ``sql/<job>.sql`` beside the plans.
 
 Each file states in plain SQL (runnable unchanged in DuckDB over the tables
 registered as views under their names) what the job of that name returns.

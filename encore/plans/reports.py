@@ -1,6 +1,6 @@
 """Report jobs: the listener profile and the whole recommender run.
 
-Report lines use the wording of the original exercise:
+Report line formats:
     User <id> has a total play count of <total> and a mean play count of <mean>.
     The model score for rank <rank> is <score to six decimals>
     Artist <position>: <name>

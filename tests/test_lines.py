@@ -8,6 +8,9 @@ from encore.sources import lines as L
 from encore.sources import loaders
 
 
+# All lines below, good and malformed, are made up for these tests.
+
+
 def lines_df(spark, rows):
     return spark.createDataFrame(
         [("plays-20270101-001.txt", i + 1, r) for i, r in enumerate(rows)], "file_name string, line_no bigint, line string"

@@ -16,6 +16,9 @@ from tests.fixtures import write_folder, write_table
 UTC = dt.timezone.utc
 
 
+# Plays, delivery lines and submissions here are made up for the tests.
+
+
 def test_refresh_resumes_by_file(spark, tmp_path):
     folder = write_folder(
         str(tmp_path / "data"),
