@@ -60,7 +60,7 @@ def model_score(train, heldout, catalog, model: ALSModel, cold_users: str = "dro
 class ModelSelection:
     """The resumable training job: split, sweep, select, test, keep the model."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, ranks=SWEEP_RANKS, blocks: int = A.DEFAULT_BLOCKS):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, ranks=SWEEP_RANKS, blocks: int | None = None):
         self.spark = spark
         self.data = ListeningData(spark, data_dir)
         self.state = state_dir.rstrip("/")
