@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import ensure_checkpoint_dir
+
 TOP_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -140,6 +142,11 @@ def top_k_items(
     when fewer items remain. Users without a factor get no rows.
     """
     spark = users.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Both inputs are read twice (sized, then replicated over the grid); a
+    # reliable checkpoint computes each once and cuts their lineage.
+    users = users.select("user_id", "features", "k").checkpoint()
+    items = items.select("item_id", "features").checkpoint()
     n_users = users.count()
     n_items = items.count()
     if n_users == 0 or n_items == 0:

@@ -92,3 +92,18 @@ def test_user_stats_stream_restart(spark, tmp_path):
     write_table(str(src), "artist_plays", [(1, 12, 2), (1, 12, 2)], "b.parquet")
     rows = sorted(tuple(r) for r in S.user_stats_stream(spark, (str(src), "*.parquet"), state).collect())
     assert rows == [(1, 9, 3, 3), (2, 3, 1, 3)]
+
+
+def test_daily_stream_late_row_updates_old_day(spark, tmp_path):
+    t0 = dt.datetime(2026, 12, 1, 23, 30, tzinfo=UTC)
+    h = dt.timedelta(hours=1)
+    src = tmp_path / "src"
+    static = write_folder(str(tmp_path / "static"), {"artist_aliases": []})
+    aliases = spark.read.parquet(os.path.join(static, "artist_aliases.parquet"))
+    write_table(str(src), "submissions", [_sub(1, 5, 100, t0, t0 + h), _sub(1, 5, 100, t0, t0 + h), _sub(2, 6, 100, t0 + h, t0 + h)], "p1.parquet")
+    state = str(tmp_path / "state")
+    S.artist_daily_plays_stream(spark, (str(src), "p*.parquet"), aliases, state)
+    # A play from Dec 1 that arrives a week late, and one more on Dec 2.
+    write_table(str(src), "submissions", [_sub(3, 7, 100, t0, t0 + 170 * h), _sub(4, 5, 100, t0 + 2 * h, t0 + 171 * h)], "p2.parquet")
+    rows = {(str(r["day"]), r["artist_id"]): (r["plays"], r["listeners"]) for r in S.artist_daily_plays_stream(spark, (str(src), "p*.parquet"), aliases, state).collect()}
+    assert rows == {("2026-12-01", 100): (2, 2), ("2026-12-02", 100): (2, 2)}
