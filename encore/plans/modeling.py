@@ -223,3 +223,13 @@ def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir, persist=True)
     model = A.train_als(p.train)
     return ev.score_pairs(ev.pairs_of(p.validation), A.user_factors(model), A.item_factors(model))
+
+
+def als_recommendation_report(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """'Artist <position>: <name>' lines of the best model's top five for the heaviest listener.
+
+    The printed form of ``als_recommend_named``: the selected model's five
+    best artists (played ones included), named through one more alias hop;
+    a missing name is empty text.
+    """
+    return rec.report_lines(als_recommend_named(spark, data_dir, state_dir))

@@ -78,3 +78,15 @@ def test_selection_resumes_without_refitting(spark, planted, tmp_path, monkeypat
     # A second run finds everything and fits nothing.
     modeling.ModelSelection(spark, planted, state, ranks=(2, 4), blocks=2).run().collect()
     assert fits == [4]
+
+
+def test_recommendation_report_from_saved_model(spark, planted, tmp_path):
+    state = str(tmp_path / "state")
+    lines = modeling.als_recommendation_report(spark, planted, state).orderBy("position").collect()
+    assert [r["position"] for r in lines] == [0, 1, 2, 3, 4]
+    assert all(r["line"].startswith(f"Artist {r['position']}: artist ") for r in lines)
+    named = modeling.als_recommend_named(spark, planted, state).orderBy("position").collect()
+    # The heaviest listener of the planted data, and artists of its cluster.
+    heaviest = max(range(200), key=lambda u: (sum(1 + (u + a) % 20 for a in range(200) if a % 4 == u % 4), -u))
+    assert {r["user_id"] for r in named} == {heaviest}
+    assert all(r["artist_id"] % 4 == heaviest % 4 for r in named)
