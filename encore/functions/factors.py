@@ -28,8 +28,19 @@ def stand_in_factors(ids: DataFrame, id_col: str = "id") -> DataFrame:
     return ids.select(F.col(id_col).alias("id")).distinct().select("id", stand_in_factor(F.col("id")).alias("features"))
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length numeric arrays, as DOUBLE."""
+def dot(a: Column, b: Column, rank: int | None = None) -> Column:
+    """Dot product of two equal-length numeric arrays, as DOUBLE.
+
+    With a known ``rank`` the product is unrolled into plain arithmetic on
+    array elements, which whole-stage code generation compiles; otherwise a
+    higher-order ``aggregate`` handles any length.
+    """
+    if rank is not None:
+        terms = [a.getItem(i).cast("double") * b.getItem(i).cast("double") for i in range(rank)]
+        total = terms[0] if terms else F.lit(0.0)
+        for t in terms[1:]:
+            total = total + t
+        return F.when(a.isNotNull() & b.isNotNull(), total)
     return F.aggregate(
         F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
         F.lit(0.0).cast("double"),

@@ -102,14 +102,25 @@ def candidate_counts(train: DataFrame, heldout: DataFrame, catalog: DataFrame) -
     )
 
 
+def factor_rank(factors: DataFrame) -> int | None:
+    """The common length of a factor table's vectors (one scalar action)."""
+    row = factors.select(F.size("features").alias("r")).first()
+    return None if row is None else int(row["r"])
+
+
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Dot-product score of (user_id, artist_id) pairs; pairs lacking a factor drop."""
+    """Dot-product score of (user_id, artist_id) pairs; pairs lacking a factor drop.
+
+    Two equi-joins bring the factors to the pairs; the product is unrolled to
+    the factor length so that it runs in generated code.
+    """
     uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("__uf"))
     itf = item_factors.select(F.col("id").alias("artist_id"), F.col("features").alias("__if"))
+    rank = factor_rank(item_factors)
     return (
         pairs.join(uf, "user_id", "inner")
         .join(itf, "artist_id", "inner")
-        .select("user_id", "artist_id", dot(F.col("__uf"), F.col("__if")).alias("score"))
+        .select("user_id", "artist_id", dot(F.col("__uf"), F.col("__if"), rank).alias("score"))
     )
 
 
