@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.names import normalized_name
+from encore.session import ensure_workers_can_import
 
 
 def display_names(catalog: DataFrame) -> DataFrame:
@@ -44,6 +45,7 @@ def name_variant_groups(catalog: DataFrame) -> DataFrame:
     Names are normalized once per distinct (id, name) pair, then grouped by
     the normalized form.
     """
+    ensure_workers_can_import(catalog.sparkSession)
     pairs = catalog.where(F.col("artist_name").isNotNull()).select("artist_id", "artist_name").distinct()
     normed = pairs.select("artist_id", normalized_name(F.col("artist_name"), move_article=True).alias("norm_name"))
     return (

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.session import ensure_checkpoint_dir
+from encore.session import ensure_checkpoint_dir, ensure_workers_can_import
 
 TOP_SCHEMA = T.StructType(
     [
@@ -143,6 +143,7 @@ def top_k_items(
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
+    ensure_workers_can_import(spark)
     # Both inputs are read twice (sized, then replicated over the grid); a
     # reliable checkpoint computes each once and cuts their lineage.
     users = users.select("user_id", "features", "k").checkpoint()

@@ -46,3 +46,36 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def job_state_dir(spark: SparkSession, job: str, key: str) -> str:
     """A stable folder for a resumable job, keyed by the job's inputs."""
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/state-{key}"
+
+
+_SHIPPED: set = set()
+
+
+def ensure_workers_can_import(spark: SparkSession) -> None:
+    """Ship this package to the Python workers when they cannot import it.
+
+    Jobs with pandas UDFs run package code on the executors. When the package
+    is installed there (the normal case) this is one tiny job per session;
+    otherwise the package is zipped once and added with ``addPyFile``, the
+    same as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    # The probe is a self-contained lambda, shipped by value.
+    probe = sc.parallelize([0], 1).map(lambda _: __import__("importlib.util").util.find_spec("encore") is not None)
+    if not probe.first():
+        import os
+        import zipfile
+
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="encore-pyfiles-"), "encore.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(pkg):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        sc.addPyFile(target)
+    _SHIPPED.add(key)
