@@ -90,3 +90,16 @@ def test_recommendation_report_from_saved_model(spark, planted, tmp_path):
     heaviest = max(range(200), key=lambda u: (sum(1 + (u + a) % 20 for a in range(200) if a % 4 == u % 4), -u))
     assert {r["user_id"] for r in named} == {heaviest}
     assert all(r["artist_id"] % 4 == heaviest % 4 for r in named)
+
+
+def test_end_to_end_resumes_without_refitting(spark, planted, tmp_path, monkeypatch):
+    from encore.plans import reports
+
+    state = str(tmp_path / "state")
+    first = {(r["section"], r["position"]): r["line"] for r in reports.recommender_end_to_end(spark, planted, state).collect()}
+    assert {s for s, _ in first} == {"top_listeners", "split_sizes", "rank_sweep", "best_model_test", "recommendations"}
+    fits = []
+    monkeypatch.setattr(A, "train_als", lambda *a, **k: fits.append(1))
+    again = {(r["section"], r["position"]): r["line"] for r in reports.recommender_end_to_end(spark, planted, state).collect()}
+    assert fits == []
+    assert again == first
