@@ -128,11 +128,16 @@ def top_k_items(
     users: DataFrame,
     items: DataFrame,
     exclude: DataFrame | None = None,
-    users_per_block: int = 2048,
-    items_per_block: int = 8192,
+    users_per_block: int = 8192,
+    items_per_block: int = 16384,
 ) -> DataFrame:
     """Each user's best ``k`` items by dot product, excluding given pairs.
 
+    Block sizes trade shuffle for memory: users are copied once per item
+    block and items once per user block (about U*A/items_per_block +
+    A*U/users_per_block rows), while a cell holds one block of each plus a
+    ROW_CHUNK x items_per_block score matrix (32 MB at the defaults).
+
     users:   (user_id BIGINT, features ARRAY<numeric>, k BIGINT)
     items:   (item_id BIGINT, features ARRAY<numeric>), one row per item
     exclude: optional (user_id, item_id) pairs that may not be returned
