@@ -64,12 +64,22 @@ def utc_day(ts):
     return F.expr(f"date_from_unix_date(CAST(floor(unix_micros({ts}) / 86400000000D) AS INT))")
 
 
-def _run(df: DataFrame, sink: ChangelogTable, checkpoint: str, name: str):
+def _run(df: DataFrame, sink: ChangelogTable, checkpoint: str, name: str, processing_time: str | None = None):
+    """Run a streaming aggregation into its sink.
+
+    Without ``processing_time`` the query processes everything available and
+    stops (a batch-style catch-up run); with it, the query keeps running with
+    that trigger interval and is returned for the caller to manage.
+    """
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
-    query = writer.foreachBatch(sink.write_batch).trigger(availableNow=True).start()
+    writer = writer.foreachBatch(sink.write_batch)
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def read_stream(
@@ -102,8 +112,10 @@ class StreamJob:
         return f"{self.state}/checkpoint-{part}"
 
 
-def user_stats_stream(spark: SparkSession, plays_source: tuple, state_dir: str, max_files: int | None = None) -> DataFrame:
-    """Per-user totals, rows and integer mean, kept up to date from a stream."""
+def start_user_stats(
+    spark: SparkSession, plays_source: tuple, state_dir: str, processing_time: str | None = None, max_files: int | None = None
+):
+    """Start (or resume) the per-user stats stream; see ``user_stats_stream``."""
     job = StreamJob(spark, state_dir)
     stream = read_stream(spark, plays_source, PLAYS_SCHEMA, max_files)
     agg = (
@@ -111,12 +123,21 @@ def user_stats_stream(spark: SparkSession, plays_source: tuple, state_dir: str,
         .groupBy("user_id")
         .agg(F.sum("play_count").cast("bigint").alias("total_plays"), F.count(F.lit(1)).alias("n_rows"))
     )
-    sink = job.sink("user_stats", ["user_id"])
-    _run(agg, sink, job.checkpoint("user_stats"), "user_stats")
-    stats = sink.read(USER_STATS_SCHEMA)
+    return _run(agg, job.sink("user_stats", ["user_id"]), job.checkpoint("user_stats"), "user_stats", processing_time)
+
+
+def read_user_stats(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current per-user stats of a user-stats stream."""
+    stats = StreamJob(spark, state_dir).sink("user_stats", ["user_id"]).read(USER_STATS_SCHEMA)
     return stats.select("user_id", "total_plays", "n_rows", floor_div("total_plays", "n_rows").alias("mean_plays"))
 
 
+def user_stats_stream(spark: SparkSession, plays_source: tuple, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Per-user totals, rows and integer mean, kept up to date from a stream."""
+    start_user_stats(spark, plays_source, state_dir, None, max_files)
+    return read_user_stats(spark, state_dir)
+
+
 def submission_play_counts_stream(
     spark: SparkSession, submissions_source: tuple, aliases: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
@@ -126,6 +147,24 @@ def submission_play_counts_stream(
     dropped within a watermark on received_at; the deduplication state stays
     bounded by the watermark delay. Retries under a new id count again.
     """
+    start_submission_play_counts(spark, submissions_source, aliases, state_dir, None, max_files)
+    return read_submission_play_counts(spark, state_dir)
+
+
+def read_submission_play_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current per-pair counts of a submission-count stream."""
+    return StreamJob(spark, state_dir).sink("pair_counts", ["user_id", "artist_id"]).read(PAIR_COUNTS_SCHEMA)
+
+
+def start_submission_play_counts(
+    spark: SparkSession,
+    submissions_source: tuple,
+    aliases: DataFrame,
+    state_dir: str,
+    processing_time: str | None = None,
+    max_files: int | None = None,
+):
+    """Start (or resume) the per-pair submission-count stream."""
     job = StreamJob(spark, state_dir)
     stream = read_stream(spark, submissions_source, SUBMISSIONS_SCHEMA, max_files)
     once = stream.withWatermark("received_at", RESUBMISSION_DELAY).dropDuplicatesWithinWatermark(["submission_id"])
@@ -139,8 +178,7 @@ def submission_play_counts_stream(
         F.count(F.lit(1)).alias("plays"), F.max("played_at").alias("last_played_at")
     )
     sink = job.sink("pair_counts", ["user_id", "artist_id"])
-    _run(agg, sink, job.checkpoint("pair_counts"), "pair_counts")
-    return sink.read(PAIR_COUNTS_SCHEMA)
+    return _run(agg, sink, job.checkpoint("pair_counts"), "pair_counts", processing_time)
 
 
 def artist_daily_plays_stream(
@@ -153,6 +191,29 @@ def artist_daily_plays_stream(
     dropping resubmissions within a watermark on received_at, the other
     counts distinct (day, artist, user) triples. Both upsert changed days.
     """
+    start_artist_daily_plays(spark, submissions_source, aliases, state_dir, None, max_files)
+    return read_artist_daily_plays(spark, state_dir)
+
+
+def read_artist_daily_plays(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current daily rows of an artist-daily-plays stream."""
+    job = StreamJob(spark, state_dir)
+    plays = job.sink("day_plays", ["day", "artist_id"]).read(DAY_PLAYS_SCHEMA)
+    listeners = job.sink("day_listeners", ["day", "artist_id"]).read(DAY_LISTENERS_SCHEMA)
+    return plays.join(listeners, ["day", "artist_id"], "left").select(
+        "day", "artist_id", "plays", F.coalesce(F.col("listeners"), F.lit(0)).cast("bigint").alias("listeners")
+    )
+
+
+def start_artist_daily_plays(
+    spark: SparkSession,
+    submissions_source: tuple,
+    aliases: DataFrame,
+    state_dir: str,
+    processing_time: str | None = None,
+    max_files: int | None = None,
+):
+    """Start (or resume) both daily streams; returns the two queries."""
     job = StreamJob(spark, state_dir)
 
     def base():
@@ -163,7 +224,7 @@ def artist_daily_plays_stream(
     plays_rows = _canonical(plays_src.select(utc_day("played_at").alias("day"), "artist_id"), aliases)
     plays = plays_rows.groupBy("day", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
     plays_sink = job.sink("day_plays", ["day", "artist_id"])
-    _run(plays, plays_sink, job.checkpoint("day_plays"), "day_plays")
+    q_plays = _run(plays, plays_sink, job.checkpoint("day_plays"), "day_plays", processing_time)
 
     users_rows = _canonical(
         base().where(F.col("user_id").isNotNull()).select(utc_day("played_at").alias("day"), "artist_id", "user_id"),
@@ -171,10 +232,5 @@ def artist_daily_plays_stream(
     ).dropDuplicates(["day", "artist_id", "user_id"])
     listeners = users_rows.groupBy("day", "artist_id").agg(F.count(F.lit(1)).alias("listeners"))
     listeners_sink = job.sink("day_listeners", ["day", "artist_id"])
-    _run(listeners, listeners_sink, job.checkpoint("day_listeners"), "day_listeners")
-
-    return (
-        plays_sink.read(DAY_PLAYS_SCHEMA)
-        .join(listeners_sink.read(DAY_LISTENERS_SCHEMA), ["day", "artist_id"], "left")
-        .select("day", "artist_id", "plays", F.coalesce(F.col("listeners"), F.lit(0)).cast("bigint").alias("listeners"))
-    )
+    q_listeners = _run(listeners, listeners_sink, job.checkpoint("day_listeners"), "day_listeners", processing_time)
+    return q_plays, q_listeners

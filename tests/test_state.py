@@ -107,3 +107,18 @@ def test_daily_stream_late_row_updates_old_day(spark, tmp_path):
     write_table(str(src), "submissions", [_sub(3, 7, 100, t0, t0 + 170 * h), _sub(4, 5, 100, t0 + 2 * h, t0 + 171 * h)], "p2.parquet")
     rows = {(str(r["day"]), r["artist_id"]): (r["plays"], r["listeners"]) for r in S.artist_daily_plays_stream(spark, (str(src), "p*.parquet"), aliases, state).collect()}
     assert rows == {("2026-12-01", 100): (2, 2), ("2026-12-02", 100): (2, 2)}
+
+
+def test_user_stats_service_mode(spark, tmp_path):
+    src = tmp_path / "src"
+    write_table(str(src), "artist_plays", [(1, 10, 5), (2, 10, 3)], "a.parquet")
+    state = str(tmp_path / "state")
+    query = S.start_user_stats(spark, (str(src), "*.parquet"), state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_table(str(src), "artist_plays", [(1, 11, 4)], "b.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = sorted(tuple(r) for r in S.read_user_stats(spark, state).collect())
+    assert rows == [(1, 9, 2, 4), (2, 3, 1, 3)]
