@@ -79,3 +79,26 @@ def ensure_workers_can_import(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
         sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def scale_settings(cores: int, input_bytes: int | None = None) -> dict:
+    """Session settings for large inputs, sized from the core count.
+
+    - Adaptive execution re-plans joins from measured sizes, splits skewed
+      join partitions (hot artists, busy users) and coalesces small ones.
+    - Shuffle partitions start at 4 per core (or about 256 MB of input per
+      partition when the input size is known) and AQE coalesces from there.
+    - Scan splits stay at 128 MB so one task's rows fit executor memory.
+    """
+    partitions = 4 * cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (256 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }

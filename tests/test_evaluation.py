@@ -30,11 +30,11 @@ JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf_dir):
-    return duck_for(sf_dir)
+@pytest.fixture(scope="session")
+def con(any_dir):
+    return duck_for(any_dir)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_sql(spark, sf_dir, con, job):
-    assert_same_rows(getattr(P, job)(spark, sf_dir), con, sql_text(job))
+def test_job_matches_sql(spark, any_dir, con, job):
+    assert_same_rows(getattr(P, job)(spark, any_dir), con, sql_text(job))

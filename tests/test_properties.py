@@ -30,8 +30,8 @@ def test_normalize_examples():
     assert normalize_name_text("ﬁve", False) == "five"
 
 
-def test_name_variant_groups_brute_force(spark, sf_dir):
-    cat = pd.read_parquet(os.path.join(sf_dir, "artist_catalog.parquet"))
+def test_name_variant_groups_brute_force(spark, any_dir):
+    cat = pd.read_parquet(os.path.join(any_dir, "artist_catalog.parquet"))
     groups = defaultdict(set)
     for aid, name in zip(cat.artist_id, cat.artist_name):
         if name is None:
@@ -40,13 +40,13 @@ def test_name_variant_groups_brute_force(spark, sf_dir):
         if n:
             groups[n].add(int(aid))
     want = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
-    got = {r["norm_name"]: r["artist_ids"] for r in profiling.name_variant_groups(spark, sf_dir).collect()}
+    got = {r["norm_name"]: r["artist_ids"] for r in profiling.name_variant_groups(spark, any_dir).collect()}
     assert got == want
 
 
-def test_name_mismatches_brute_force(spark, sf_dir):
-    subs = pd.read_parquet(os.path.join(sf_dir, "submissions.parquet")).drop_duplicates("submission_id")
-    cat = pd.read_parquet(os.path.join(sf_dir, "artist_catalog.parquet"))
+def test_name_mismatches_brute_force(spark, any_dir):
+    subs = pd.read_parquet(os.path.join(any_dir, "submissions.parquet")).drop_duplicates("submission_id")
+    cat = pd.read_parquet(os.path.join(any_dir, "artist_catalog.parquet"))
     names = defaultdict(set)
     ids = set(int(x) for x in cat.artist_id)
     for aid, name in zip(cat.artist_id, cat.artist_name):
@@ -58,19 +58,19 @@ def test_name_mismatches_brute_force(spark, sf_dir):
             continue
         if norm(name, False) not in names.get(int(aid), set()):
             want.add((int(sid), int(aid), name, int(aid) in ids))
-    got = {tuple(r) for r in submissions.submission_name_mismatches(spark, sf_dir).collect()}
+    got = {tuple(r) for r in submissions.submission_name_mismatches(spark, any_dir).collect()}
     assert got == want
 
 
-def test_approx_listeners_bounds(spark, sf_dir):
+def test_approx_listeners_bounds(spark, any_dir):
     from encore.sources.tables import ListeningData
 
-    d = ListeningData(spark, sf_dir)
+    d = ListeningData(spark, any_dir)
     exact = {
         r["artist_id"]: r["n"]
         for r in al.canonical_plays(d.plays, d.aliases).groupBy("artist_id").agg(F.countDistinct("user_id").alias("n")).collect()
     }
-    got = {r["artist_id"]: r["listeners"] for r in submissions.approx_artist_listeners(spark, sf_dir).collect()}
+    got = {r["artist_id"]: r["listeners"] for r in submissions.approx_artist_listeners(spark, any_dir).collect()}
     assert set(got) == set(exact)
     for a, n in exact.items():
         if n < 100:
@@ -79,51 +79,51 @@ def test_approx_listeners_bounds(spark, sf_dir):
             assert abs(got[a] - n) <= 0.05 * n
 
 
-def test_approx_quantiles_bracket(spark, sf_dir):
-    plays = pd.read_parquet(os.path.join(sf_dir, "artist_plays.parquet")).dropna(subset=["play_count"])
+def test_approx_quantiles_bracket(spark, any_dir):
+    plays = pd.read_parquet(os.path.join(any_dir, "artist_plays.parquet")).dropna(subset=["play_count"])
     totals = plays.groupby("user_id").play_count.sum().to_numpy()
     n = len(totals)
-    for r in submissions.approx_user_total_quantiles(spark, sf_dir).collect():
+    for r in submissions.approx_user_total_quantiles(spark, any_dir).collect():
         at_most = (totals <= r["value"]).sum() / n
         below = (totals < r["value"]).sum() / n
         assert below - 0.001 <= r["p"] <= at_most + 0.001
         assert r["value"] in set(totals.tolist())
 
 
-def test_heavy_artists_bounds(spark, sf_dir):
-    subs = pd.read_parquet(os.path.join(sf_dir, "submissions.parquet")).dropna(subset=["artist_id"]).drop_duplicates("submission_id")
-    aliases = pd.read_parquet(os.path.join(sf_dir, "artist_aliases.parquet")).groupby("bad_id").good_id.max()
+def test_heavy_artists_bounds(spark, any_dir):
+    subs = pd.read_parquet(os.path.join(any_dir, "submissions.parquet")).dropna(subset=["artist_id"]).drop_duplicates("submission_id")
+    aliases = pd.read_parquet(os.path.join(any_dir, "artist_aliases.parquet")).groupby("bad_id").good_id.max()
     canon = subs.artist_id.map(lambda a: int(aliases.get(a, a)))
     share = canon.value_counts() / len(canon)
-    got = {r["artist_id"]: r["est_share"] for r in submissions.approx_heavy_artists(spark, sf_dir).collect()}
+    got = {r["artist_id"]: r["est_share"] for r in submissions.approx_heavy_artists(spark, any_dir).collect()}
     assert set(share[share >= 0.01].index) <= set(got)
     for a, s in got.items():
         assert share[a] >= 0.009 and abs(s - share[a]) <= 0.001
 
 
-def test_random_split_laws(spark, sf_dir):
-    df = evaluation.split_plays_random(spark, sf_dir)
+def test_random_split_laws(spark, any_dir):
+    df = evaluation.split_plays_random(spark, any_dir)
     n = df.count()
     sizes = {r["split"]: r["count"] for r in df.groupBy("split").count().collect()}
     assert sum(sizes.values()) == n
     for name, p in (("train", 0.4), ("validation", 0.4), ("test", 0.2)):
         assert abs(sizes[name] - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
-    again = evaluation.split_plays_random(spark, sf_dir)
+    again = evaluation.split_plays_random(spark, any_dir)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, again.repartition(3).collect()))
 
 
-def test_hash_split_ignores_partitioning(spark, sf_dir):
-    a = evaluation.split_plays(spark, sf_dir)
-    b = evaluation.prepare(spark, sf_dir).split
+def test_hash_split_ignores_partitioning(spark, any_dir):
+    a = evaluation.split_plays(spark, any_dir)
+    b = evaluation.prepare(spark, any_dir).split
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.repartition(5).collect()))
     pairs = a.groupBy("user_id", "artist_id").agg(F.countDistinct("split").alias("n"))
     assert pairs.where("n > 1").count() == 0
 
 
-def test_canonicalize_keeps_rows_and_totals(spark, sf_dir):
+def test_canonicalize_keeps_rows_and_totals(spark, any_dir):
     from encore.sources.tables import ListeningData
 
-    d = ListeningData(spark, sf_dir)
+    d = ListeningData(spark, any_dir)
     out = al.canonicalize(d.plays, d.aliases)
     assert out.count() == d.plays.count()
 

@@ -13,16 +13,16 @@ BATCH = ["dedupe_submissions", "late_submissions", "refresh_counts_from_submissi
 STREAMS = ["user_stats_stream", "submission_play_counts_stream", "artist_daily_plays_stream"]
 
 
-@pytest.fixture(scope="module")
-def con(sf_dir):
-    return duck_for(sf_dir)
+@pytest.fixture(scope="session")
+def con(any_dir):
+    return duck_for(any_dir)
 
 
 @pytest.mark.parametrize("job", BATCH)
-def test_batch_job_matches_sql(spark, sf_dir, con, job):
-    assert_same_rows(getattr(P, job)(spark, sf_dir), con, sql_text(job))
+def test_batch_job_matches_sql(spark, any_dir, con, job):
+    assert_same_rows(getattr(P, job)(spark, any_dir), con, sql_text(job))
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_final_state_matches_sql(spark, sf_dir, con, job):
-    assert_same_rows(getattr(S, job)(spark, sf_dir), con, sql_text(job))
+def test_stream_final_state_matches_sql(spark, any_dir, con, job):
+    assert_same_rows(getattr(S, job)(spark, any_dir), con, sql_text(job))
