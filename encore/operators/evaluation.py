@@ -274,10 +274,8 @@ def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataF
     )
 
 
-def popularity_overlap(
-    train: DataFrame, heldout: DataFrame, catalog: DataFrame, bucket: int = 4096
-) -> DataFrame:
-    """Per-user overlap of the popularity model without ranking every pair.
+def popularity_overlaps(train: DataFrame, heldouts: dict, catalog: DataFrame, bucket: int = 4096) -> DataFrame:
+    """Per-user overlap of the popularity model on several held-out splits.
 
     Every user ranks the same list (catalog artists with training plays, by
     total training plays, ties to the lower id) minus its own training
@@ -289,42 +287,53 @@ def popularity_overlap(
     user, split into rank buckets of ``bucket`` ranks: per-(user, bucket)
     totals (prefix-summed per user) plus a running count inside the bucket.
     No group holds more than ``bucket`` rows or one row per bucket, so even a
-    user with a third of all plays is spread over many tasks. The work grows
-    with the play rows, not with users x artists.
+    user with a third of all plays is spread over many tasks. All splits go
+    through one pass, and the work grows with the play rows, not with users
+    x artists. Returns (heldout, user_id, x, hits, overlap).
     """
     from pyspark.sql import Window
 
     ids = catalog.select("artist_id").distinct()
     pop = train.groupBy("artist_id").agg(F.sum("play_count").alias("s")).join(ids, "artist_id", "left_semi")
     ranks = global_rank(pop, [F.desc("s"), F.asc("artist_id")]).select("artist_id", "rank")
-    users_x = evaluated_users(train, heldout)
     tpairs = pairs_of(train)
-    t_rows = tpairs.join(ranks, "artist_id").select("user_id", "rank", F.lit(1).alias("is_train"))
+    users_x = None
+    h_rows = None
+    for name, df in heldouts.items():
+        ux = evaluated_users(train, df).select(F.lit(name).alias("heldout"), "user_id", "x")
+        users_x = ux if users_x is None else users_x.unionByName(ux)
+        h = pairs_of(df).select(F.lit(name).alias("heldout"), "user_id", "artist_id")
+        h_rows = h if h_rows is None else h_rows.unionByName(h)
+    t_rows = tpairs.join(ranks, "artist_id").select(
+        F.lit(None).cast("string").alias("heldout"), "user_id", "rank", F.lit(1).alias("is_train")
+    )
     h_rows = (
-        pairs_of(heldout)
-        .join(users_x.select("user_id"), "user_id", "left_semi")
+        h_rows.join(users_x.select("heldout", "user_id"), ["heldout", "user_id"], "left_semi")
         .join(tpairs, ["user_id", "artist_id"], "left_anti")
         .join(ranks, "artist_id")
-        .select("user_id", "rank", F.lit(0).alias("is_train"))
+        .select("heldout", "user_id", "rank", F.lit(0).alias("is_train"))
     )
     rows = t_rows.unionByName(h_rows).withColumn("b", F.floor((F.col("rank") - 1) / bucket))
     per_bucket = rows.groupBy("user_id", "b").agg(F.sum("is_train").alias("nb"))
     before = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("user_id", "b", F.coalesce(F.sum("nb").over(before), F.lit(0)).alias("pre"))
-    inside = Window.partitionBy("user_id", "b").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("user_id", "b").orderBy("rank", F.desc("is_train")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     held = (
         rows.withColumn("within", F.coalesce(F.sum("is_train").over(inside), F.lit(0)))
         .where(F.col("is_train") == 0)
         .join(prefix, ["user_id", "b"])
-        .select("user_id", (F.col("rank") - F.col("pre") - F.col("within")).alias("position"))
+        .select("heldout", "user_id", (F.col("rank") - F.col("pre") - F.col("within")).alias("position"))
     )
     hits = (
-        held.join(users_x, "user_id")
+        held.join(users_x, ["heldout", "user_id"])
         .where(F.col("position") <= F.col("x"))
-        .groupBy("user_id")
+        .groupBy("heldout", "user_id")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    return users_x.join(hits, "user_id", "left").select(
+    return users_x.join(hits, ["heldout", "user_id"], "left").select(
+        "heldout",
         "user_id",
         F.col("x").cast("bigint").alias("x"),
         F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"),
@@ -332,12 +341,29 @@ def popularity_overlap(
     )
 
 
-def popularity_evaluate(train: DataFrame, heldouts: dict, catalog: DataFrame) -> DataFrame:
-    """(heldout, n_users, score) of the popularity model on each split."""
-    out = None
-    for name, df in heldouts.items():
-        part = popularity_overlap(train, df, catalog).agg(
-            F.count(F.lit(1)).alias("n_users"), F.avg("overlap").alias("score")
-        ).select(F.lit(name).alias("heldout"), "n_users", "score")
-        out = part if out is None else out.unionByName(part)
-    return out
+def popularity_overlap(train: DataFrame, heldout: DataFrame, catalog: DataFrame, bucket: int = 4096) -> DataFrame:
+    """(user_id, x, hits, overlap) of the popularity model on one split."""
+    return popularity_overlaps(train, {"heldout": heldout}, catalog, bucket).drop("heldout")
+
+
+def popularity_evaluate(train: DataFrame, heldouts: dict, catalog: DataFrame, grid_pairs: int = 200_000_000) -> DataFrame:
+    """(heldout, n_users, score) of the popularity model on each split.
+
+    Two exact plans: while trained users x scorable artists stays below
+    ``grid_pairs``, the one-dimensional factors go through the block grid
+    (few stages, quick on small inputs); beyond it, the rank-based pass of
+    ``popularity_overlaps``, whose work is linear in the play rows.
+    """
+    users = train.select("user_id").distinct()
+    ids = catalog.select("artist_id").distinct()
+    n_items = train.select("artist_id").distinct().join(ids, "artist_id", "left_semi").count()
+    if users.count() * n_items <= grid_pairs:
+        user_factors, item_factors = popularity_factors(train, users)
+        return evaluate_many(train, heldouts, catalog, user_factors, item_factors)
+    per_user = popularity_overlaps(train, heldouts, catalog)
+    scores = per_user.groupBy("heldout").agg(F.count(F.lit(1)).alias("n_users"), F.avg("overlap").alias("score"))
+    # Splits without users still get a row, with a NULL score.
+    names = train.sparkSession.createDataFrame([(n,) for n in heldouts], "heldout string")
+    return names.join(scores, "heldout", "left").select(
+        "heldout", F.coalesce(F.col("n_users"), F.lit(0)).cast("bigint").alias("n_users"), "score"
+    )

@@ -100,3 +100,13 @@ def test_global_rank_is_dense_and_ordered(spark):
     want = sorted(range(500), key=lambda i: (-((i * 37) % 101), i))
     assert [r["id"] for r in sorted(ranked, key=lambda r: r["rank"])] == want
     assert sorted(r["rank"] for r in ranked) == list(range(1, 501))
+
+
+def test_popularity_plans_agree(spark, sf_dir):
+    from encore.plans.evaluation import prepare
+
+    p = prepare(spark, sf_dir, persist=True)
+    held = {"validation": p.validation, "test": p.test}
+    grid = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog).collect()}
+    ranked = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog, grid_pairs=0).collect()}
+    assert {(h, n, round(s, 9)) for h, n, s in grid} == {(h, n, round(s, 9)) for h, n, s in ranked}
