@@ -167,9 +167,10 @@ def top_k_items(
     ub_of_user = F.pmod(F.xxhash64(F.col("user_id")), F.lit(n_ub))
     ib_of_item = F.pmod(F.xxhash64(F.col("item_id")), F.lit(n_ib))
 
-    left = users.select(
-        "user_id", F.col("features").cast("array<double>").alias("features"), F.col("k").cast("bigint").alias("k")
-    ).select(
+    # Factors keep their stored type (FLOAT for ALS) through the shuffle; the
+    # products are taken in double precision inside the cells.
+    feature_type = items.schema["features"].dataType
+    left = users.select("user_id", "features", F.col("k").cast("bigint").alias("k")).select(
         ub_of_user.alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)).cast("array<bigint>")).alias("ib"),
         "user_id",
@@ -180,7 +181,7 @@ def top_k_items(
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)).cast("array<bigint>")).alias("ub"),
         ib_of_item.alias("ib"),
         "item_id",
-        F.col("features").cast("array<double>").alias("features"),
+        "features",
         F.lit(None).cast("bigint").alias("ex_user"),
     )
     if exclude is not None:
@@ -188,7 +189,7 @@ def top_k_items(
             ub_of_user.alias("ub"),
             ib_of_item.alias("ib"),
             "item_id",
-            F.lit(None).cast("array<double>").alias("features"),
+            F.lit(None).cast(feature_type).alias("features"),
             F.col("user_id").alias("ex_user"),
         )
         right = right.unionByName(ex)
