@@ -1,4 +1,4 @@
-"""Split, ranking and evaluation jobs against their reference SQL."""
+"""Split, ranking and evaluation jobs against their SQL statements."""
 
 from __future__ import annotations
 

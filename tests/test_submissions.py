@@ -1,4 +1,4 @@
-"""Submission-log jobs and streams against their reference SQL."""
+"""Submission-log jobs and streams against their SQL statements."""
 
 from __future__ import annotations
 
