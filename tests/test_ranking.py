@@ -110,3 +110,22 @@ def test_popularity_plans_agree(spark, sf_dir):
     grid = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog).collect()}
     ranked = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog, grid_pairs=0).collect()}
     assert {(h, n, round(s, 9)) for h, n, s in grid} == {(h, n, round(s, 9)) for h, n, s in ranked}
+
+
+def test_hot_user_popularity_and_topk(spark):
+    """A user holding a third of all rows ranks exactly on both plans."""
+    import random
+
+    rnd = random.Random(3)
+    rows = [(0, a, rnd.randint(1, 9)) for a in range(0, 300, 1)]  # the hot user
+    rows += [(u, rnd.randrange(300), rnd.randint(1, 9)) for u in range(1, 60) for _ in range(10)]
+    plays = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, play_count bigint")
+    train = plays.where(F.pmod(F.col("artist_id") + F.col("user_id"), F.lit(3)) != 0)
+    held = plays.where(F.pmod(F.col("artist_id") + F.col("user_id"), F.lit(3)) == 0)
+    catalog = spark.createDataFrame([(a, "n") for a in range(300)], "artist_id bigint, artist_name string")
+    users = train.select("user_id").distinct()
+    uf, itf = ev.popularity_factors(train, users)
+    full = {tuple(r) for r in ev.user_overlap(train, held, catalog, uf, itf).collect()}
+    bucketed = {tuple(r) for r in ev.popularity_overlap(train, held, catalog, bucket=8).collect()}
+    assert bucketed == full
+    assert any(r[0] == 0 and r[1] == 100 for r in full)
