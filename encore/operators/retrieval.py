@@ -34,6 +34,7 @@ TOP_SCHEMA = T.StructType(
         T.StructField("k", T.LongType()),
         T.StructField("item_id", T.LongType()),
         T.StructField("score", T.DoubleType()),
+        T.StructField("position", T.IntegerType()),
     ]
 )
 
@@ -67,8 +68,8 @@ def _best_columns(scores: np.ndarray, take: int) -> np.ndarray:
 
 def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     """Top-k items of one grid cell for each user of the cell."""
-    empty = pd.DataFrame({"user_id": [], "k": [], "item_id": [], "score": []}).astype(
-        {"user_id": "int64", "k": "int64", "item_id": "int64", "score": "float64"}
+    empty = pd.DataFrame({"user_id": [], "k": [], "item_id": [], "score": [], "position": []}).astype(
+        {"user_id": "int64", "k": "int64", "item_id": "int64", "score": "float64", "position": "int32"}
     )
     if users.empty or right.empty:
         return empty
@@ -95,7 +96,7 @@ def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         ex_rows = r[keep].astype(np.int64)
         ex_cols = c[keep].astype(np.int64)
 
-    out_u, out_k, out_i, out_s = [], [], [], []
+    out_u, out_k, out_i, out_s, out_p = [], [], [], [], []
     for start in range(0, len(user_ids), ROW_CHUNK):
         stop = min(start + ROW_CHUNK, len(user_ids))
         S = U[start:stop] @ V.T
@@ -112,6 +113,7 @@ def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
             out_k.append(np.full(take, ks[start + row], dtype=np.int64))
             out_i.append(item_ids[cols])
             out_s.append(S[row, cols])
+            out_p.append(np.arange(take, dtype=np.int32))
     if not out_u:
         return empty
     return pd.DataFrame(
@@ -120,6 +122,7 @@ def _score_cell(_key, users: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
             "k": np.concatenate(out_k),
             "item_id": np.concatenate(out_i),
             "score": np.concatenate(out_s),
+            "position": np.concatenate(out_p),
         }
     )
 
@@ -202,8 +205,12 @@ def top_k_items(
     right = right.repartition(n_parts, "ub", "ib")
     leaders = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(_score_cell, TOP_SCHEMA)
 
+    if n_ib == 1:
+        # One item block: each user's cell already holds its final, ordered
+        # top k, so no merge shuffle is needed.
+        return leaders.select("user_id", "position", "item_id", "score")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    ranked = leaders.withColumn("position", F.row_number().over(w) - 1)
+    ranked = leaders.drop("position").withColumn("position", F.row_number().over(w) - 1)
     return ranked.where(F.col("position") < F.col("k")).select(
         "user_id", F.col("position").cast("int").alias("position"), "item_id", "score"
     )

@@ -11,7 +11,8 @@ from encore.operators.recommend import recommend
 from encore.operators.retrieval import top_k_items
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("items_per_block", [16, 1000])
+def test_top_k_matches_brute_force(spark, items_per_block):
     rng = np.random.default_rng(7)
     n_users, n_items = 37, 101
     U = rng.integers(-3, 4, size=(n_users, 3)).astype(float)
@@ -22,7 +23,7 @@ def test_top_k_matches_brute_force(spark):
     items = spark.createDataFrame([(i, V[i].tolist()) for i in range(n_items)], "item_id bigint, features array<double>")
     exclude = spark.createDataFrame(sorted(ex), "user_id bigint, item_id bigint")
     got = {}
-    for r in top_k_items(users, items, exclude, users_per_block=8, items_per_block=16).collect():
+    for r in top_k_items(users, items, exclude, users_per_block=8, items_per_block=items_per_block).collect():
         got.setdefault(r["user_id"], []).append((r["position"], r["item_id"], r["score"]))
     for u in range(n_users):
         cands = [(-(U[u] @ V[i]), i) for i in range(n_items) if (u, i) not in ex]
