@@ -130,3 +130,29 @@ def test_hot_user_popularity_and_topk(spark):
     bucketed = {tuple(r) for r in ev.popularity_overlap(train, held, catalog, bucket=8).collect()}
     assert bucketed == full
     assert any(r[0] == 0 and r[1] == 100 for r in full)
+
+
+def test_job_count_does_not_grow_with_users(spark):
+    """Evaluation runs a fixed number of Spark jobs, however many users."""
+
+    def jobs_for(n_users):
+        rows = [(u, a, 1 + (u * a) % 5) for u in range(n_users) for a in range(12) if (u + a) % 3]
+        plays = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, play_count bigint")
+        train = plays.where("artist_id % 2 = 0")
+        held = plays.where("artist_id % 2 = 1")
+        catalog = spark.createDataFrame([(a, "n") for a in range(12)], "artist_id bigint, artist_name string")
+        uf = spark.createDataFrame([(u, [float(u % 3), 1.0]) for u in range(n_users)], "id bigint, features array<double>")
+        itf = spark.createDataFrame([(a, [1.0, float(a)]) for a in range(12)], "id bigint, features array<double>")
+        sc = spark.sparkContext
+        group = f"count-{n_users}"
+        sc.setJobGroup(group, group)
+        try:
+            ev.evaluate(train, held, catalog, uf, itf).collect()
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        return len(sc.statusTracker().getJobIdsForGroup(group))
+
+    counts = [jobs_for(n) for n in (6, 60, 300)]
+    # Adaptive execution may add or drop a broadcast job; a per-user loop
+    # would add hundreds.
+    assert max(counts) - min(counts) <= 2, counts
