@@ -7,7 +7,9 @@ block of its user block's row of the grid, and each item row to every user
 block. One co-grouped task per (user block, item block) cell holds a bounded
 number of users and items, multiplies them with numpy, masks the pairs the
 caller excludes and keeps each user's best ``k`` items of that cell. A final
-ranking per user merges the cell leaders, so only leaders are shuffled.
+ranking per user merges the cell leaders, so only leaders are shuffled; with
+a single item block the cell's list is already final and that merge is
+skipped.
 
 This is the layout Spark's own ALS uses to recommend for all users, written
 with the DataFrame API so that it also serves plain factor tables (such as
