@@ -66,22 +66,42 @@ def user_histories(split_df: DataFrame) -> DataFrame:
 
 
 def split_cold_start(split_df: DataFrame, heldout=("validation", "test")) -> DataFrame:
-    """Per held-out split: users and artists without training plays."""
+    """Per held-out split: users and artists without training plays.
+
+    Distinct (split, user) and (split, artist) pairs are formed once each and
+    counted with plain aggregates, instead of one aggregate with several
+    distinct counts, which would copy every row once per distinct column.
+    """
     train = split_df.where(F.col("split") == "train")
-    train_users = train.select(F.col("user_id").alias("__tu")).distinct()
-    train_artists = train.select(F.col("artist_id").alias("__ta")).distinct()
-    held = (
-        split_df.where(F.col("split").isin(*heldout))
-        .join(train_users, F.col("user_id") == F.col("__tu"), "left")
-        .join(train_artists, F.col("artist_id") == F.col("__ta"), "left")
+    train_users = train.select("user_id").distinct().withColumn("__warm", F.lit(True))
+    train_artists = train.select("artist_id").distinct().withColumn("__warm", F.lit(True))
+    held = split_df.where(F.col("split").isin(*heldout))
+    users = (
+        held.select("split", "user_id")
+        .distinct()
+        .join(train_users, "user_id", "left")
+        .groupBy("split")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.count(F.when(F.col("__warm").isNull(), 1)).alias("cold_users"))
+    )
+    artist_rows = (
+        held.groupBy("split", "artist_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(train_artists, "artist_id", "left")
+    )
+    artists = artist_rows.groupBy("split").agg(
+        F.sum("rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_artists"),
+        F.count(F.when(F.col("__warm").isNull(), 1)).alias("cold_artists"),
+        F.coalesce(F.sum(F.when(F.col("__warm").isNull(), F.col("rows"))), F.lit(0)).alias("cold_artist_rows"),
     )
-    return held.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct(F.when(F.col("__tu").isNull(), F.col("user_id"))).alias("cold_users"),
-        F.countDistinct("artist_id").alias("n_artists"),
-        F.countDistinct(F.when(F.col("__ta").isNull(), F.col("artist_id"))).alias("cold_artists"),
-        F.count(F.when(F.col("__ta").isNull(), 1)).alias("cold_artist_rows"),
+    return artists.join(users, "split").select(
+        "split",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_users").cast("bigint").alias("n_users"),
+        F.col("cold_users").cast("bigint").alias("cold_users"),
+        F.col("n_artists").cast("bigint").alias("n_artists"),
+        F.col("cold_artists").cast("bigint").alias("cold_artists"),
+        F.col("cold_artist_rows").cast("bigint").alias("cold_artist_rows"),
     )
 
 
