@@ -93,3 +93,20 @@ def test_read_text_files_numbers_lines_and_keeps_cr(spark, tmp_path):
     rows = sorted((r["line_no"], r["line"]) for r in df.collect())
     assert rows == [(1, "1 2 3\r"), (2, "4 5 6"), (3, ""), (4, "7 8 9")]
     assert {r["file_name"] for r in df.collect()} == {"plays-20270102-001.txt"}
+
+
+def test_read_text_files_across_blocks(spark, tmp_path):
+    # A made-up delivery file large enough to be read as several blocks.
+    p = tmp_path / "plays-20270103-001.txt"
+    n = 60000
+    p.write_text("".join(f"{i} {i % 97} {i % 13}\n" for i in range(1, n + 1)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        df = L.read_text_files(spark, str(p))
+        rows = df.select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == n
+    assert all(int(r["line"].split()[0]) == r["line_no"] for r in rows)
+    assert sorted(r["line_no"] for r in rows) == list(range(1, n + 1))
