@@ -112,16 +112,17 @@ def test_read_text_files_across_blocks(spark, tmp_path):
     assert sorted(r["line_no"] for r in rows) == list(range(1, n + 1))
 
 
-def test_text_files_round_trip_the_line_table(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("table_name", ["play_dump_lines", "artist_dump_lines", "alias_dump_lines"])
+def test_text_files_round_trip_the_line_table(spark, small_dir, tmp_path, table_name):
     import os
 
     import pandas as pd
 
-    table = pd.read_parquet(os.path.join(small_dir, "play_dump_lines.parquet")).drop_duplicates(["file_name", "line_no"])
+    table = pd.read_parquet(os.path.join(small_dir, f"{table_name}.parquet")).drop_duplicates(["file_name", "line_no"])
     for name, part in table.groupby("file_name"):
         lines = part.sort_values("line_no")
         assert list(lines.line_no) == list(range(1, len(lines) + 1))
-        with open(tmp_path / name, "w", newline="") as fh:
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as fh:
             fh.write("".join(line + "\n" for line in lines.line))
     got = {(r["file_name"], r["line_no"], r["line"]) for r in L.read_text_files(spark, str(tmp_path)).collect()}
     want = set(zip(table.file_name, table.line_no.astype(int), table.line))
