@@ -53,3 +53,19 @@ def report_lines(named: DataFrame) -> DataFrame:
             "line"
         ),
     )
+
+
+def recommend_for_users(model, users: DataFrame | None = None, n: int = 5, exclude: DataFrame | None = None) -> DataFrame:
+    """Top-n recommendations from a fitted ALS model for a set of users.
+
+    users: optional (user_id) table to restrict to (like Spark's
+    ``recommendForUserSubset``); all trained users when omitted. exclude:
+    optional (user_id, artist_id) pairs never to recommend. Unknown users get
+    no rows. Returns (user_id, position, artist_id, score).
+    """
+    from encore.operators.als import item_factors, user_factors
+
+    uf = user_factors(model)
+    if users is not None:
+        uf = uf.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    return recommend(uf, item_factors(model), n=n, exclude=exclude)

@@ -103,3 +103,19 @@ def test_end_to_end_resumes_without_refitting(spark, planted, tmp_path, monkeypa
     again = {(r["section"], r["position"]): r["line"] for r in reports.recommender_end_to_end(spark, planted, state).collect()}
     assert fits == []
     assert again == first
+
+
+def test_recommend_for_users_subset_and_exclusion(spark, planted):
+    from encore.operators.recommend import recommend_for_users
+
+    p = prepare(spark, planted)
+    model = A.train_als(p.train, rank=4, blocks=2)
+    users = spark.createDataFrame([(3,), (8,), (123456,)], "user_id bigint")
+    played = ev.pairs_of(p.plays)
+    recs = recommend_for_users(model, users, n=3, exclude=played).collect()
+    assert {r["user_id"] for r in recs} == {3, 8}
+    seen = {(r["user_id"], r["artist_id"]) for r in played.where("user_id in (3, 8)").collect()}
+    assert not seen & {(r["user_id"], r["artist_id"]) for r in recs}
+    for u in (3, 8):
+        scores = [r["score"] for r in sorted((r for r in recs if r["user_id"] == u), key=lambda r: r["position"])]
+        assert len(scores) == 3 and scores == sorted(scores, reverse=True)
