@@ -1,0 +1,26 @@
+"""Readers and small shared steps of the text-corpus jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from encore.session import ensure_workers_can_import, new_run_dir
+
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the corpus folder; Python workers can import this package."""
+    ensure_workers_can_import(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage: what follows can be recomputed from files that
+    every executor sees, whichever executors are lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
