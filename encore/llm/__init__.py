@@ -1 +1 @@
-"""Operators that prepare text corpora for language-model training."""
+"""Preparation of text corpora for language-model training, as Spark jobs."""
