@@ -1,37 +1,41 @@
-"""Connected components of a distributed edge list."""
+"""Connected components of a graph held as a table of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.tables import written
+from encore.llm.corpus import stored
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``edges`` (src, dst).
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node with a link; the root is the smallest node reachable.
 
-    ``component`` is the smallest node reachable. Alternates two steps until
-    nothing changes: each node links its larger neighbours to its smallest
-    neighbour, then each node links its smaller neighbours to the smallest.
-    Both keep the number of edges bounded and need few passes even on long
-    chains. Self links and repeated edges are fine; no edges give no rows.
+    ``links`` has the long columns ``a`` and ``b``. Each pass hangs larger
+    neighbours, then smaller ones, under a node's smallest neighbour, until all
+    components are stars. Neighbours are never gathered: each step is
+    a minimum per node, joined back. Every pass is written to the work folder.
     """
-    edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    edges = written(edges.distinct(), "components")
+
+    def passed(edges: DataFrame, both_ways: bool) -> DataFrame:
+        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else edges
+        least = around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        hung = around.join(least, "a")
+        if both_ways:
+            moved = hung.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            # The node itself keeps its smallest neighbour.
+            moved = moved.unionByName(least.select("a", F.col("m").alias("b")))
+        else:
+            moved = hung.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
+        return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while True:
-        both = edges.union(edges.select("dst", "src"))
-        low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        edges = both.where("dst > src").join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        edges = edges.distinct()
-        low = edges.groupBy("src").agg(F.min("dst").alias("low"))
-        linked = edges.join(low, "src")
-        edges = linked.select(F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("low").alias("dst"))
-        edges = written(edges.where("src != dst").distinct(), "components")
-        state = edges.agg(F.count("*"), F.expr("sum(cast(src as decimal(38,0)) * 3 + dst)"), F.expr("bit_xor(xxhash64(src, dst))")).first()
+        edges = stored(passed(passed(edges, True), False), "components")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
-                edges.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
-            )
+            break
         before = state
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

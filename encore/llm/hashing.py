@@ -1,0 +1,30 @@
+"""Hashes of word windows as numpy arrays."""
+
+from __future__ import annotations
+
+import numpy as np
+import xxhash
+
+_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """One 64-bit hash per word."""
+    known = {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
+    return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def window_hashes(hashes: np.ndarray, size: int, which: int = 0) -> np.ndarray:
+    """One signed 64-bit hash per window of ``size`` words; ``which`` picks one of two functions."""
+    n = len(hashes) - size + 1
+    if n <= 0:
+        return np.empty(0, dtype=np.int64)
+    total, factor = np.zeros(n, dtype=np.uint64), np.uint64(1)
+    with np.errstate(over="ignore"):
+        for k in range(size):
+            factor = factor * _FACTORS[which]
+            total += hashes[k : k + n] * factor
+        total ^= total >> np.uint64(32)
+        total *= _FACTORS[1 - which]
+        total ^= total >> np.uint64(29)
+    return total.view(np.int64)

@@ -1,0 +1,208 @@
+"""Near duplicates: an exact Jaccard join of word n-gram sets over prefix trees."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from encore.llm.components import connected_components
+from encore.llm.corpus import WORD, ids_and_texts, read, stored
+from encore.llm.hashing import window_hashes, word_hashes
+
+SHINGLE = 5
+#: Least similarity in percent.
+PERCENT = 80
+#: Slots of the table of n-gram frequencies that orders the n-grams. Its size does not depend on the data.
+SLOTS = 1 << 18
+#: Sets in one tree; larger candidate groups are compared block by block.
+TREE_SETS = 400
+
+_UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def shingles(text: str) -> np.ndarray:
+    """Sorted hashes of a text's distinct n-grams; a shorter text is one n-gram."""
+    hashes = word_hashes(WORD.findall(text.translate(_UPPER)))
+    return np.unique(window_hashes(hashes, min(SHINGLE, len(hashes)) or 1))
+
+
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def gram_frequencies(texts: DataFrame) -> np.ndarray:
+    """How often the n-grams of each slot occur, over all documents."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(SLOTS, dtype=np.int64)
+        for b in batches:
+            for text in b["text"]:
+                np.add.at(counts, _slot(shingles(text)), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": used, "n": counts[used]})
+
+    rows = texts.mapInPandas(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(SLOTS, dtype=np.int64)
+    total[rows["slot"]] = rows["n"]
+    return total
+
+
+def in_global_order(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """Rare n-grams first; equal ones by their hash."""
+    return grams[np.lexsort((grams, frequencies[_slot(grams)]))]
+
+
+class _Node:
+    """A run of n-grams shared by all sets below it."""
+
+    def __init__(self, sets: list[np.ndarray], members: list[int], depth: int):
+        first, last = sets[members[0]], sets[members[-1]]
+        n = min(len(first), len(last))
+        differs = np.flatnonzero(first[depth:n] != last[depth:n])
+        self.end = depth + int(differs[0]) if len(differs) else n
+        self.run = first[depth : self.end]
+        self.sizes = (min(len(sets[i]) for i in members), max(len(sets[i]) for i in members))
+        self.leaves = [i for i in members if len(sets[i]) == self.end]
+        self.children, group = [], []
+        for i in members:
+            if len(sets[i]) == self.end:
+                continue
+            if group and sets[group[-1]][self.end] != sets[i][self.end]:
+                self.children.append((group, self.end))
+                group = []
+            group.append(i)
+        if group:
+            self.children.append((group, self.end))
+
+
+def _tree(sets: list[np.ndarray]) -> _Node:
+    """Build the prefix tree without recursion; members of a node are neighbours in sorted order."""
+    order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
+    root = _Node(sets, order, 0)
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        node.children = [_Node(sets, members, depth) for members, depth in node.children]
+        todo += node.children
+    return root
+
+
+def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect all pairs of similar sets; pairs connected already are left out.
+
+    ``sets`` hold n-grams in one global order. Each set walks down the tree,
+    carrying the overlap with the path so far. A subtree is left when even a
+    match of all remaining n-grams would not reach the needed overlap.
+    """
+    if len(sets) < 2:
+        return []
+    vocabulary, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(ids, np.cumsum([len(s) for s in sets])[:-1])
+    root, parent, links = _tree(sets), list(range(len(sets))), []
+
+    def find(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    inside = np.zeros(len(vocabulary), dtype=bool)
+    for q, own in enumerate(sets):
+        inside[own] = True
+        n, todo = len(own), [(root, 0)]
+        while todo:
+            node, overlap = todo.pop()
+            low, high = node.sizes
+            if 100 * high < percent * n or 100 * n < percent * low:
+                continue
+            overlap += int(np.count_nonzero(inside[node.run]))
+            for i in node.leaves:
+                if i != q and 100 * overlap >= percent * (n + node.end - overlap) and find(i) != find(q):
+                    parent[find(i)] = find(q)
+                    links.append((q, i))
+            best = min(overlap + high - node.end, n)
+            if (100 + percent) * best >= percent * (n + max(low, best)):
+                todo += [(child, overlap) for child in node.children]
+        inside[own] = False
+    return links
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every document.
+
+    Documents link when their n-gram sets reach the similarity; a component is
+    named by its smallest id. Equal sets are merged first. Two similar sets
+    share one of their first, rarest n-grams, so groups connected through those
+    hold all candidates, and each set travels to its group once. Groups beyond
+    ``TREE_SETS`` are compared as all pairs of blocks, so that no task holds them
+    whole. A text without words has no n-grams and is linked with nothing; a
+    row without an id gets no component.
+    """
+    texts = ids_and_texts(docs)
+    frequencies = docs.sparkSession.sparkContext.broadcast(gram_frequencies(texts))
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for doc_id, text in zip(b["doc_id"], b["text"]):
+                grams = shingles(text)
+                head = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
+                first = in_global_order(grams, frequencies.value)[:head]
+                rows.append((doc_id, len(grams), xxhash.xxh3_128_digest(grams.tobytes()), first))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "first"])
+
+    described = stored(texts.mapInPandas(describe, "doc_id long, n_shingles long, digest binary, first array<long>"), "near")
+    filled = described.where("n_shingles > 0 and doc_id is not null")
+    classes = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "near")
+    firsts = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "digest"])
+    grams = firsts.select("doc_id", F.explode("first").alias("gram"))
+    hubs = grams.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")).where("hub < top")
+    shared = grams.join(hubs, "gram").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    groups = connected_components(shared)
+
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    cells = (
+        groups.join(sizes, "root")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.col("node").alias("doc_id"), "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    )
+
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            sets = [in_global_order(shingles(t), frequencies.value).tobytes() for t in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "grams": sets})
+
+    def compare(b: pd.DataFrame) -> pd.DataFrame:
+        b = b.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+        found = linked_sets([np.frombuffer(g, dtype=np.int64) for g in b["grams"]], percent)
+        ids = b["doc_id"].to_numpy()
+        return pd.DataFrame([(ids[p], ids[q]) for p, q in found], columns=["a", "b"], dtype="int64")
+
+    members = texts.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = members.mapInPandas(order, "doc_id long, grams binary")
+    links = sets.join(cells, "doc_id").groupBy("root", "i", "j").applyInPandas(compare, "a long, b long")
+    roots = connected_components(links)
+
+    named = classes.join(roots, F.col("class_id") == F.col("node"), "left").select(
+        "digest", F.coalesce("root", "class_id").alias("component")
+    )
+    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    return described.drop("first").join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each component, in the columns of ``docs``; rows without an id stay."""
+    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
+def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates among all documents of a data folder."""
+    return near_duplicates(read(spark, data_dir, "documents"))
