@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: ASCII digits with an optional sign. Java regexes treat
-# [0-9] as ASCII only, so other Unicode digits do not match.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# [0-9] as ASCII only, so other Unicode digits do not match. Unlike $, \z does
+# not let a trailing line end through.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The same, with spaces allowed around it (used by tab-separated files).
-PADDED_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+PADDED_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

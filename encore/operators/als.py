@@ -24,17 +24,11 @@ DEFAULT_SEED = 345
 DEFAULT_MAX_ITER = 5
 DEFAULT_REG = 0.01
 DEFAULT_ALPHA = 0.01
-# Spark's default block count; the fit uses at least this many, and one per
-# core when the cluster is larger. A fixed count keeps a seeded fit
-# reproducible, so pass ``blocks`` explicitly to compare fits across clusters.
+# Blocks per side. The count changes the factors of a seeded fit, so it does not
+# follow the cluster; pass a larger ``blocks`` for larger data.
 DEFAULT_BLOCKS = 10
 
 
-def default_blocks(spark) -> int:
-    """Blocks per side: one per core, at least Spark's default of 10."""
-    return max(DEFAULT_BLOCKS, spark.sparkContext.defaultParallelism)
-
-
 def als_input(train: DataFrame) -> DataFrame:
     """(user, item, rating) with ids narrowed to INT, failing on larger ids."""
     return train.select(
@@ -51,11 +45,10 @@ def train_als(
     max_iter: int = DEFAULT_MAX_ITER,
     reg: float = DEFAULT_REG,
     alpha: float = DEFAULT_ALPHA,
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> ALSModel:
     """Fit implicit ALS on training plays (user_id, artist_id, play_count)."""
     ensure_checkpoint_dir(train.sparkSession)
-    blocks = blocks or default_blocks(train.sparkSession)
     als = ALS(
         rank=rank,
         maxIter=max_iter,

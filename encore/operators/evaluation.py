@@ -21,6 +21,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import ensure_checkpoint_dir
 from encore.functions.factors import dot
 from encore.operators.retrieval import top_k_items
 
@@ -266,6 +267,9 @@ def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataF
     parts = parts.withColumn("__pid", F.shiftright(F.col("__mid"), 33)).withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__pid"), 33) + 1
     )
+    # Both uses below must see the same partitions, so they are made only once.
+    ensure_checkpoint_dir(spark)
+    parts = parts.checkpoint()
     counts = parts.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
@@ -346,20 +350,11 @@ def popularity_overlap(train: DataFrame, heldout: DataFrame, catalog: DataFrame,
     return popularity_overlaps(train, {"heldout": heldout}, catalog, bucket).drop("heldout")
 
 
-def popularity_evaluate(train: DataFrame, heldouts: dict, catalog: DataFrame, grid_pairs: int = 200_000_000) -> DataFrame:
+def popularity_evaluate(train: DataFrame, heldouts: dict, catalog: DataFrame) -> DataFrame:
     """(heldout, n_users, score) of the popularity model on each split.
 
-    Two exact plans: while trained users x scorable artists stays below
-    ``grid_pairs``, the one-dimensional factors go through the block grid
-    (few stages, quick on small inputs); beyond it, the rank-based pass of
-    ``popularity_overlaps``, whose work is linear in the play rows.
+    The work of ``popularity_overlaps`` is linear in the play rows.
     """
-    users = train.select("user_id").distinct()
-    ids = catalog.select("artist_id").distinct()
-    n_items = train.select("artist_id").distinct().join(ids, "artist_id", "left_semi").count()
-    if users.count() * n_items <= grid_pairs:
-        user_factors, item_factors = popularity_factors(train, users)
-        return evaluate_many(train, heldouts, catalog, user_factors, item_factors)
     per_user = popularity_overlaps(train, heldouts, catalog)
     scores = per_user.groupBy("heldout").agg(F.count(F.lit(1)).alias("n_users"), F.avg("overlap").alias("score"))
     # Splits without users still get a row, with a NULL score.

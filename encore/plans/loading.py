@@ -59,6 +59,9 @@ def alias_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 class Refresh:
     """Upsert delivered lines into a table, resumable by delivery file.
 
+    The last line of each key is kept with its place in the deliveries, so a
+    file that arrives late never replaces the values of a newer one.
+
     parse:  lines -> parsed lines with ``reason``
     keys:   key columns of the table
     values: value columns taken from the last good line of a key
@@ -69,6 +72,7 @@ class Refresh:
         self.base = base
         self.table = VersionedTable(spark, f"{state_dir}/table")
         self.quarantine = VersionedTable(spark, f"{state_dir}/quarantine")
+        self.delivered = VersionedTable(spark, f"{state_dir}/delivered")
         self.parse = parse
         self.keys = list(keys)
         self.values = list(values)
@@ -91,10 +95,20 @@ class Refresh:
         if not files:
             return self.current()
         parsed = self.parse(pending)
-        updates = L.last_line_wins(L.good(parsed, *self.keys, *self.values), self.keys, self.values)
-        self.quarantine.commit(L.rejects(parsed), json.dumps(files))
+        rejected = self._with_earlier(self.quarantine, L.rejects(parsed))
+        self.quarantine.commit(rejected, json.dumps(files))
+        rows = self._with_earlier(self.delivered, L.good(parsed, *self.keys, *self.values))
+        latest = L.last_line_wins(rows, self.keys, [*self.values, "file_name", "line_no"])
+        latest = self.delivered.commit(latest.select(rows.columns), json.dumps(files))
+        updates = latest.select(*self.keys, *self.values)
         return self.table.commit(upsert(self.current(), updates, self.keys), json.dumps(files))
 
+    @staticmethod
+    def _with_earlier(table: VersionedTable, rows: DataFrame) -> DataFrame:
+        """Add the rows of earlier runs; those of a run that stopped halfway come only once."""
+        earlier = table.read(rows.schema)
+        return rows if earlier is None else earlier.unionByName(rows).dropDuplicates(["file_name", "line_no"])
+
 
 def refresh_play_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The play-count snapshot with delivered counts upserted per raw pair."""

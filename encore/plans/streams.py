@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-import os
-
 from encore.session import new_run_dir
 from encore.sources.tables import ListeningData
 from encore.streaming import jobs as S
 
 
-def stream_source(data_dir: str, table: str) -> tuple:
+def stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple:
     """(folder, glob) of a table: its own folder when it is stored as one."""
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in local and os.path.isdir(local):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(at).isDirectory():
         return path, "*.parquet"
     return data_dir, f"{table}.parquet"
 
@@ -23,18 +22,18 @@ def stream_source(data_dir: str, table: str) -> tuple:
 def user_stats_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-user totals from the play-count snapshot read as a stream."""
     state = state_dir or new_run_dir(spark, "user_stats_stream")
-    return S.user_stats_stream(spark, stream_source(data_dir, "artist_plays"), state)
+    return S.user_stats_stream(spark, stream_source(spark, data_dir, "artist_plays"), state)
 
 
 def submission_play_counts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct submissions per (user, canonical artist) from the stream."""
     state = state_dir or new_run_dir(spark, "submission_play_counts_stream")
     d = ListeningData(spark, data_dir)
-    return S.submission_play_counts_stream(spark, stream_source(data_dir, "submissions"), d.aliases, state)
+    return S.submission_play_counts_stream(spark, stream_source(spark, data_dir, "submissions"), d.aliases, state)
 
 
 def artist_daily_plays_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily plays and listeners per canonical artist from the stream."""
     state = state_dir or new_run_dir(spark, "artist_daily_plays_stream")
     d = ListeningData(spark, data_dir)
-    return S.artist_daily_plays_stream(spark, stream_source(data_dir, "submissions"), d.aliases, state)
+    return S.artist_daily_plays_stream(spark, stream_source(spark, data_dir, "submissions"), d.aliases, state)

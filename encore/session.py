@@ -100,5 +100,7 @@ def scale_settings(cores: int, input_bytes: int | None = None) -> dict:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        # Streams remember every submission id, so their state belongs on disk.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",
     }

@@ -74,21 +74,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cores when it has fewer input splits than cores.
-
-    A small file stored as one row group is read by one task, and all
-    per-row work before the first shuffle (hashing, parsing) would run
-    there. Such scans get a round-robin repartition to the default
-    parallelism; scans of large inputs already have enough splits and are
-    left alone, so no extra shuffle is added at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 @dataclass(frozen=True)
 class ListeningData:
     """The tables of one data folder, read lazily with explicit schemas."""
@@ -101,7 +86,7 @@ class ListeningData:
 
     @property
     def plays(self) -> DataFrame:
-        return spread(self.table("artist_plays"))
+        return self.table("artist_plays")
 
     @property
     def catalog(self) -> DataFrame:
@@ -113,7 +98,7 @@ class ListeningData:
 
     @property
     def submissions(self) -> DataFrame:
-        return spread(self.table("submissions"))
+        return self.table("submissions")
 
     @property
     def play_lines(self) -> DataFrame:
@@ -141,4 +126,4 @@ class ListeningData:
             "play_count",
             F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("row_key"),
         )
-        return spread(keyed)
+        return keyed

@@ -48,9 +48,6 @@ DAY_LISTENERS_SCHEMA = T.StructType(
     ]
 )
 
-# How long after a submission a verbatim copy of it may still arrive.
-RESUBMISSION_DELAY = "1 hour"
-
 
 def _canonical(stream: DataFrame, aliases: DataFrame) -> DataFrame:
     """Stream-static join mapping artist ids one hop through the aliases."""
@@ -167,7 +164,7 @@ def start_submission_play_counts(
     """Start (or resume) the per-pair submission-count stream."""
     job = StreamJob(spark, state_dir)
     stream = read_stream(spark, submissions_source, SUBMISSIONS_SCHEMA, max_files)
-    once = stream.withWatermark("received_at", RESUBMISSION_DELAY).dropDuplicatesWithinWatermark(["submission_id"])
+    once = stream.dropDuplicates(["submission_id"])
     rows = _canonical(
         once.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull()).select(
             "user_id", "artist_id", "played_at"
@@ -188,7 +185,7 @@ def artist_daily_plays_stream(
 
     The day is the UTC date the track played, so late rows update old days.
     Two streaming queries share the source: one counts submissions after
-    dropping resubmissions within a watermark on received_at, the other
+    dropping resubmissions however late they arrive, the other
     counts distinct (day, artist, user) triples. Both upsert changed days.
     """
     start_artist_daily_plays(spark, submissions_source, aliases, state_dir, None, max_files)
@@ -220,7 +217,7 @@ def start_artist_daily_plays(
         stream = read_stream(spark, submissions_source, SUBMISSIONS_SCHEMA, max_files)
         return stream.where(F.col("played_at").isNotNull() & F.col("artist_id").isNotNull())
 
-    plays_src = base().withWatermark("received_at", RESUBMISSION_DELAY).dropDuplicatesWithinWatermark(["submission_id"])
+    plays_src = base().dropDuplicates(["submission_id"])
     plays_rows = _canonical(plays_src.select(utc_day("played_at").alias("day"), "artist_id"), aliases)
     plays = plays_rows.groupBy("day", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
     plays_sink = job.sink("day_plays", ["day", "artist_id"])

@@ -108,8 +108,9 @@ def test_popularity_plans_agree(spark, sf_dir):
 
     p = prepare(spark, sf_dir, persist=True)
     held = {"validation": p.validation, "test": p.test}
-    grid = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog).collect()}
-    ranked = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog, grid_pairs=0).collect()}
+    users, items = ev.popularity_factors(p.train, p.train.select("user_id").distinct())
+    grid = {tuple(r) for r in ev.evaluate_many(p.train, held, p.data.catalog, users, items).collect()}
+    ranked = {tuple(r) for r in ev.popularity_evaluate(p.train, held, p.data.catalog).collect()}
     assert {(h, n, round(s, 9)) for h, n, s in grid} == {(h, n, round(s, 9)) for h, n, s in ranked}
 
 
