@@ -10,17 +10,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.components import connected_components
 from encore.llm.corpus import WORD, ids_and_texts, read, stored
 from encore.llm.hashing import window_hashes, word_hashes
+from encore.llm.link_components import connected_components
 
 SHINGLE = 5
 #: Least similarity in percent.
 PERCENT = 80
 #: Slots of the table of n-gram frequencies that orders the n-grams. Its size does not depend on the data.
-SLOTS = 1 << 18
+SLOTS = 1 << 20
 #: Sets in one tree; larger candidate groups are compared block by block.
-TREE_SETS = 400
+TREE_SETS = 1000
 
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -165,13 +165,26 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = grams.join(hubs, "gram").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(shared)
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
+    # Similar sets lie in the same size band or in neighbouring ones. Large groups fall
+    # apart into families of two neighbouring bands.
+    width = float(np.log(100 / min(percent, 99)) * (1 + 1e-9))
+    band = F.floor(F.log("n_shingles") / width).cast("int")
+    large = groups.groupBy("root").count().where(F.col("count") > TREE_SETS).select("root", F.lit(True).alias("large"))
+    groups = (
+        groups.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+        .join(large, "root", "left")
+        .withColumn("family", F.explode(F.when(F.col("large"), F.array(band - 1, band)).otherwise(F.array(F.lit(0)))))
+        .select("node", "root", "family")
+    )
+    groups = stored(groups, "near")
+    sizes = groups.groupBy("root", "family").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select("root", "family", F.ceil(F.col("n") / TREE_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = (
-        groups.join(sizes, "root")
+        groups.join(sizes, ["root", "family"])
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.col("node").alias("doc_id"), "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select(F.col("node").alias("doc_id"), "root", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     members = texts.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sets = members.mapInPandas(order, "doc_id long, grams binary")
-    links = sets.join(cells, "doc_id").groupBy("root", "i", "j").applyInPandas(compare, "a long, b long")
+    links = sets.join(cells, "doc_id").groupBy("root", "family", "i", "j").applyInPandas(compare, "a long, b long")
     roots = connected_components(links)
 
     named = classes.join(roots, F.col("class_id") == F.col("node"), "left").select(
