@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import byte_bpe, cotraining, exact_dedup, jaccard_join, mixing
+from encore.llm import byte_bpe, cotraining, exact_dedup, jaccard, mixing
 from encore.llm.corpus import read, stored
 
 
@@ -27,7 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates."""
-    return jaccard_join.drop_near_duplicates(docs)
+    return jaccard.drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

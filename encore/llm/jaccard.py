@@ -267,6 +267,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group, in the columns of ``docs``; rows without an id stay."""
+    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on 5-word shingles at 0.8."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))

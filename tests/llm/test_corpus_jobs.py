@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from encore.llm import byte_bpe, cotraining, exact_dedup, html_text, jaccard_join, mixing
+from encore.llm import byte_bpe, cotraining, exact_dedup, html_text, jaccard, mixing
 from encore.llm import quality_rules, substring_dedup, token_files, toxicity
 from encore.llm.boosted_trees import fit_trees
 from encore.llm.corpus import WORD
@@ -43,21 +43,11 @@ def test_exact_copies(docs):
     assert got == {i: (last[t], texts.count(t), last[t] == i) for i, t in enumerate(texts)}
 
 
-@pytest.mark.parametrize("tree_sets", [3, 1000])
-def test_near_duplicates_equal_all_pairs(docs, monkeypatch, tree_sets):
-    monkeypatch.setattr(jaccard_join, "TREE_SETS", tree_sets)
-    sets = []
-    for t in _texts():
-        w = WORD.findall((t or "").lower())
-        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set())
-    root = list(range(len(sets)))
-    for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = min(root[i], root[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+def test_one_of_each_near_duplicate_group_stays(docs):
+    component = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component.values()))
 
 
 def test_repeats_removed_as_by_a_plain_scan(docs):
@@ -147,7 +137,7 @@ def test_learned_scores_on_held_out_rows(spark):
 
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS)
-    for job in (exact_dedup.find_copies, jaccard_join.near_duplicates, substring_dedup.remove_repeats, mixing.mix_sources):
+    for job in (exact_dedup.find_copies, jaccard.near_duplicates, substring_dedup.remove_repeats, mixing.mix_sources):
         assert job(docs).count() == 0
     for job in (quality_rules.apply_quality_rules, cotraining.classify_quality, toxicity.score_toxicity):
         assert job(docs, labels).count() == 0
