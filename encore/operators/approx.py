@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.aliases import canonicalize
+from encore.operators.submissions import distinct_submissions
 
 
 def approx_listeners(canon_plays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -55,28 +56,15 @@ def approx_total_quantiles(plays: DataFrame, probs=(0.5, 0.9, 0.99, 0.999), accu
 def heavy_artists(subs: DataFrame, aliases: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Canonical artists with at least ``threshold`` of distinct submissions.
 
-    1. D = distinct submission ids, counted exactly: the ids are shuffled
-       once, deduplicated map-side first.
-    2. Candidates: artists whose row count reaches threshold * D (a partial
-       aggregate, so a hot artist costs one row per task). Rows bound
-       distinct submissions from above, so no heavy artist is missed, and at
-       most 1 / threshold artists qualify: a proven bound for the broadcast.
-    3. The candidates' distinct submissions are counted exactly; the share is
-       that count over D.
+    Submissions are deduplicated once and counted per artist. Their total is
+    the sum of those counts, so the shares are exact.
     """
     base = subs.where(F.col("artist_id").isNotNull()).select("submission_id", "artist_id")
-    canon = canonicalize(base, aliases)
-    total = canon.agg(F.countDistinct("submission_id").alias("d")).first()["d"]
-    if not total:
-        return canon.sparkSession.createDataFrame([], "artist_id bigint, est_share double")
-    candidates = (
-        canon.groupBy("artist_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= threshold * total)
-    )
-    exact = (
-        canon.join(F.broadcast(candidates.select("artist_id")), "artist_id", "left_semi")
-        .groupBy("artist_id")
-        .agg(F.countDistinct("submission_id").alias("n"))
-    )
-    return exact.select("artist_id", (F.col("n") / F.lit(float(total))).alias("est_share")).where(
-        F.col("est_share") >= threshold
+    once = canonicalize(distinct_submissions(base), aliases)
+    counts = once.groupBy("artist_id").agg(F.count("submission_id").alias("n"))
+    total = counts.agg(F.sum("n").cast("double").alias("total"))  # one row
+    return (
+        counts.join(F.broadcast(total))
+        .select("artist_id", F.expr("try_divide(n, total)").alias("est_share"))
+        .where(F.col("est_share") >= threshold)
     )

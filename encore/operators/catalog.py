@@ -58,35 +58,40 @@ def name_variant_groups(catalog: DataFrame) -> DataFrame:
 
 
 def uncatalogued_artists(canon_plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Played canonical ids with no catalog row, with listeners and plays."""
+    """Played canonical ids with no catalog row, with listeners and plays.
+
+    Plays are summed per artist before the catalog is looked up, so a popular
+    artist is one row in that join.
+    """
     ids = catalog.select("artist_id").distinct()
-    return (
-        canon_plays.join(ids, "artist_id", "left_anti")
-        .groupBy("artist_id")
-        .agg(
-            F.countDistinct("user_id").alias("listeners"),
-            F.sum("play_count").cast("bigint").alias("total_plays"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
+    per_artist = canon_plays.groupBy("artist_id").agg(
+        F.countDistinct("user_id").alias("listeners"),
+        F.sum("play_count").cast("bigint").alias("total_plays"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
+    return per_artist.join(ids, "artist_id", "left_anti")
 
 
 def catalog_coverage(canon_plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row: how many plays, by rows and by count, have a named artist."""
-    names = artist_names(catalog)
-    named = (F.col("artist_name").isNotNull()) & (F.col("artist_name") != "")
-    joined = canon_plays.join(names, "artist_id", "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(named, 1)).alias("n_named"),
-        F.sum("play_count").cast("bigint").alias("total_plays"),
-        F.coalesce(F.sum(F.when(named, F.col("play_count"))), F.when(F.count(F.lit(1)) > 0, F.lit(0)))
-        .cast("bigint")
-        .alias("named_plays"),
-    ).select(
+    """One row: how many plays, by rows and by count, have a named artist.
+
+    Joins one row per played artist to the catalog.
+    """
+    per_artist = canon_plays.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("play_count").alias("plays")
+    )
+    named = F.col("artist_name").isNotNull() & (F.col("artist_name") != "")
+    total = per_artist.join(artist_names(catalog), "artist_id", "left").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(named, F.col("rows"))), F.lit(0)).alias("n_named"),
+        F.sum("plays").cast("bigint").alias("total_plays"),
+        F.sum(F.when(named, F.col("plays"))).cast("bigint").alias("named_plays"),
+    )
+    some = F.col("n_rows") > 0
+    return total.select(
         "n_rows",
         "n_named",
         "total_plays",
-        "named_plays",
-        F.when(F.col("n_rows") > 0, F.col("n_named") / F.col("n_rows")).alias("named_share"),
+        F.coalesce("named_plays", F.when(some, F.lit(0).cast("bigint"))).alias("named_plays"),
+        F.when(some, F.col("n_named") / F.col("n_rows")).alias("named_share"),
     )

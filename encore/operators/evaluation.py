@@ -199,6 +199,10 @@ def evaluate_many(
         needs = part if needs is None else needs.unionByName(part)
     needs = needs.groupBy("user_id").agg(F.max("k").alias("k"))
     top = top_x(needs, train, catalog, user_factors, item_factors)
+    if len(heldouts) > 1:
+        # Every split reads the same ranking; without this each would rank anew.
+        ensure_checkpoint_dir(spark)
+        top = top.checkpoint()
     results = []
     for name, df in heldouts.items():
         overlaps = overlap_from_top(top, per_split[name], df).select("overlap")

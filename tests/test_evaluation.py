@@ -38,3 +38,8 @@ def con(any_dir):
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, any_dir, con, job):
     assert_same_rows(getattr(P, job)(spark, any_dir), con, sql_text(job))
+
+
+def test_both_splits_read_one_ranking(spark, any_dir):
+    plan = P.evaluate_factors(spark, any_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroups" not in plan  # ranked once, before the splits are scored
