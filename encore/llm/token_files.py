@@ -56,7 +56,7 @@ def _tokenizer(path: str):
 
 def _serialized(path: str, texts: list[str], end_id: int) -> Iterator[bytes]:
     for i in range(0, len(texts), TEXTS):
-        for e in _tokenizer(path).encode_batch(texts[i : i + TEXTS], add_special_tokens=False):
+        for e in _tokenizer(path).encode_batch_fast(texts[i : i + TEXTS], add_special_tokens=False):
             yield np.array([*e.ids, end_id], dtype="<u4").tobytes()
 
 
