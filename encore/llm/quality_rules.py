@@ -16,6 +16,8 @@ from encore.llm.labelled import hashed_sample, with_texts
 
 SYMBOL = re.compile(r"[#*$%&|<>]")
 WINDOW = 5
+#: Words over which distinct ones are counted.
+BLOCK = 200
 #: Labelled documents that the trees are fitted on, at most.
 TRAINING_ROWS = 20_000
 #: Documents whose probability of good quality is below this are dropped.
@@ -49,6 +51,18 @@ def repeated_words(words: list[str], window: int = WINDOW) -> int:
     return covered
 
 
+def distinct_share(words: list[str], block: int = BLOCK) -> float:
+    """Mean share of distinct words over blocks of equal size, which does not fall with the length.
+
+    The blocks cover the whole text: the last one ends with it and may overlap the one before.
+    """
+    n = len(words)
+    if n <= block:
+        return len(set(words)) / max(n, 1)
+    starts = [*range(0, n - block, block), n - block]
+    return sum(len(set(words[i : i + block])) for i in starts) / (block * len(starts))
+
+
 def text_statistics(text: str) -> tuple[list[int], list[float]]:
     """The counts and the features of one text."""
     words = WORD.findall(text)
@@ -71,7 +85,7 @@ def text_statistics(text: str) -> tuple[list[int], list[float]]:
         sum(map(str.isupper, words)) / max(n, 1),
         text.count("!") * per_char,
         sum(map(text.count, "0123456789")) * per_char,
-        len(set(words[:200])) / max(min(n, 200), 1),
+        distinct_share(words),
     ]
     return [n, chars, symbols, dup_lines, repeats], features
 

@@ -114,6 +114,16 @@ def test_trees_keep_their_direction():
     assert (np.diff(fit_trees(x, y, [1, 0]).predict(line)) >= -1e-12).all()
 
 
+def test_distinct_share_covers_the_whole_text():
+    clean = [f"w{i % 300}" for i in range(1000)]
+    assert quality_rules.distinct_share(clean) == quality_rules.distinct_share(clean[:200]) == 1
+    at = list(quality_rules.FEATURES).index("distinct_share")
+    for n, share in ((300, 0.7525), (1000, 0.204)):  # the text turns into one word after the first 200
+        text = " ".join(clean[:200] + ["again"] * (n - 200))
+        assert quality_rules.text_statistics(text)[1][at] == pytest.approx(share)
+    assert quality_rules.distinct_share([]) == 0
+
+
 def test_learned_scores_on_held_out_rows(spark):
     """Made-up texts: symbols mark poor ones, one invented insult marks toxic ones."""
     rnd = random.Random(2)
