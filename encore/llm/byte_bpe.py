@@ -20,6 +20,7 @@ from encore.llm.corpus import ids_and_texts, read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The end of a match: white space follows another character.
 SAFE_CUT = regex.compile(r"\S(?=\s)")
+LAST_SAFE_CUT = regex.compile(r"(?r)\S(?=\s)")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Texts up to this many characters, and pieces up to this many bytes, are leaves.
 LEAF = 2048
@@ -73,7 +74,9 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         if len(text) <= self.leaf:
             return self.library.encode_ordinary(text)
-        cut = SAFE_CUT.search(text, len(text) // 2) or SAFE_CUT.search(text)
+        half = len(text) // 2
+        # With no such place behind the middle, the last one before it sets the long run apart.
+        cut = SAFE_CUT.search(text, half) or LAST_SAFE_CUT.search(text, 0, half + 1)
         if cut:
             return self.encode(text[: cut.end()]) + self.encode(text[cut.end() :])
         return [i for piece in self.split.findall(text) for i in self._encode_piece(piece.encode())]

@@ -77,6 +77,14 @@ def test_bpe_equals_library():
         assert bpe.decode(bpe.encode(text)) == text.encode()
 
 
+def test_bpe_of_many_words_beside_a_long_run():
+    bpe = byte_bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    words = "some words " * 1500
+    for run in ("aGk3" * 9000, "漢字かな。" * 6000, "x" * 40000):
+        for text in (words + run, run + " " + words, words + run + " end", words + run + " " + words):
+            assert bpe.encode(text) == bpe.library.encode_ordinary(text)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer)
