@@ -15,18 +15,23 @@ from encore.llm.corpus import read
 
 #: Elements whose text never belongs to an article.
 SKIPPED = set(
-    "head script style noscript template nav footer aside form button select textarea iframe svg menu dialog".split()
+    "head script style noscript template nav footer aside button select textarea iframe svg menu dialog".split()
 )
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|masthead|comments?|replies|respond|share|social|related|newsletter|subscribe)(?:$|[\s_-])",
-    re.I,
+_MARK = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|"
+    r"breadcrumbs?|sidebar|footer|masthead|comments?|replies|respond|share|social|related|newsletter|subscribe)"
 )
+_PLACE = (
+    r"(?:site|page|main|top|bottom|left|right|post|entry|article|list|box|slot|bar|area|section|wrapper|container|"
+    r"content|inner|links?|posts?|articles?|stories|buttons?|icons?|media|form|signup|widget|unit|block|\d+)"
+)
+#: Classes, ids and roles of menus, notices, adverts and reader comments. The whole name
+#: must say so: 'site-footer' does, but 'no-sidebar' and 'social-science' do not.
+MARKED = re.compile(rf"(?:{_PLACE}[_-])*{_MARK}(?:[_-](?:{_MARK}|{_PLACE}))*", re.I)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Block starts that end an open paragraph.
-ENDS_P = set("p div article section main header h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr figure address".split()) | SKIPPED
+ENDS_P = set("p div article section main header h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr figure address form".split()) | SKIPPED
 SAME_ENDS = {"li", "tr", "td", "th", "dt", "dd", "option"}
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 #: A path is content when its fused score reaches this share of the best one.
@@ -34,20 +39,61 @@ THRESHOLD = 0.15
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text)`` per block, in page order, without skipped parts."""
+    """Collects the elements of a page, and its blocks in page order.
+
+    An element is a number above that of its parent; 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, skipped with all inside
-        self.parts: list[str] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, skipped with all inside, element
+        self.tags, self.parents, self.marked = [""], [0], [False]
+        self.parts: list[tuple[str, int]] = []  # text and its element
+        self.found: list[tuple[str, int, list[tuple[str, int]]]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append(("/".join(t for t, _ in self.open if t not in INLINE), text))
+        if any(not t.isspace() for t, _ in self.parts):
+            around = [(t, e) for t, _, e in self.open if t not in INLINE]
+            self.found.append(("/".join(t for t, _ in around), around[-1][1] if around else 0, self.parts))
         self.parts = []
 
+    def _set_apart(self) -> list[bool]:
+        """Whether each element lies in a marked one that may be skipped.
+
+        A marked element stays if it contains the page's article or, on a page
+        without one, most of the text.
+        """
+        size = [0] * len(self.tags)
+        for _, _, parts in self.found:
+            for text, e in parts:
+                size[e] += len(text.strip())
+        apart = self.marked[:]
+        for e in range(1, len(apart)):
+            apart[e] = apart[e] or apart[self.parents[e]]
+        plain = sum(n for n, a in zip(size, apart) if not a)
+        for e in range(len(size) - 1, 0, -1):
+            size[self.parents[e]] += size[e]
+        # An article inside a marked element is a reader's comment if there is more text elsewhere.
+        articles = [e for e, t in enumerate(self.tags) if t in ("article", "main") and size[e] > (plain if apart[e] else 0)]
+        if articles:
+            e = max(articles, key=lambda e: (not apart[e], size[e]))
+            stay = {e}
+            while e:
+                e = self.parents[e]
+                stay.add(e)
+        else:
+            stay = {e for e, n in enumerate(size) if 2 * n > size[0]}
+        apart = [m and e not in stay for e, m in enumerate(self.marked)]
+        for e in range(1, len(apart)):
+            apart[e] = apart[e] or apart[self.parents[e]]
+        return apart
+
+    def blocks(self) -> list[tuple[str, int, str]]:
+        """``path, element, text`` of each block, without skipped parts."""
+        apart = self._set_apart()
+        joined = [(path, e, " ".join("".join(t for t, at in parts if not apart[at]).split())) for path, e, parts in self.found]
+        return [b for b in joined if b[2]]
+
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies inside it."""
         for i in range(len(self.open) - 1, -1, -1):
@@ -59,7 +105,7 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", self.open[-1][2] if self.open else 0))
         if tag not in INLINE and tag != "br":
             self.end_block()
             if tag in ENDS_P:
@@ -69,10 +115,13 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         inside = bool(self.open) and self.open[-1][1]
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        outer_header = tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
-        marked = tag not in ("html", "body", "article", "main") and bool(names) and MARKED.search(names) is not None
-        self.open.append((tag, inside or tag in SKIPPED or outer_header or marked))
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+        outer_header = tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+        marked = tag not in ("html", "body", "article", "main") and any(map(MARKED.fullmatch, names))
+        self.parents.append(self.open[-1][2] if self.open else 0)
+        self.open.append((tag, inside or tag in SKIPPED, len(self.tags)))
+        self.tags.append(tag)
+        self.marked.append(marked or outer_header or tag == "form")
 
     def handle_endtag(self, tag):
         if tag in VOID:
@@ -83,10 +132,10 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][2] if self.open else 0))
 
 
-def content_blocks(blocks: list[tuple[str, str]], threshold: float = THRESHOLD) -> list[str]:
+def content_blocks(blocks: list[tuple[str, int, str]], threshold: float = THRESHOLD) -> list[str]:
     """The blocks whose tag path carries the text of the page.
 
     Text length and punctuation are summed per path and smoothed over the
@@ -95,10 +144,10 @@ def content_blocks(blocks: list[tuple[str, str]], threshold: float = THRESHOLD)
     """
     if not blocks:
         return []
-    paths = list(dict.fromkeys(p for p, _ in blocks))
+    paths = list(dict.fromkeys(p for p, _, _ in blocks))
     at = {p: i for i, p in enumerate(paths)}
     sums = np.zeros((len(paths), 2))
-    for path, text in blocks:
+    for path, _, text in blocks:
         sums[at[path]] += len(text), len(PUNCTUATION.findall(text))
     padded = np.pad(sums, ((1, 1), (0, 0)))
     smooth = 0.8 * sums + 0.1 * (padded[:-2] + padded[2:])
@@ -111,7 +160,7 @@ def content_blocks(blocks: list[tuple[str, str]], threshold: float = THRESHOLD)
     good = {c for c, s in fused.items() if s >= floor}
     # Lists, quotes and sections inside a chosen container belong to it.
     kept = {p for p, c in zip(paths, home) if any(c == g or (g.count("/") > 1 and c.startswith(g + "/")) for g in good)}
-    return [text for path, text in blocks if path in kept]
+    return [text for path, _, text in blocks if path in kept]
 
 
 def main_text(html: str) -> str:
@@ -120,7 +169,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(content_blocks(parser.blocks))
+    return "\n".join(content_blocks(parser.blocks()))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

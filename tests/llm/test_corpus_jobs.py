@@ -105,6 +105,15 @@ def test_main_text():
     assert html_text.main_text("") == ""
 
 
+def test_main_text_inside_marked_wrappers():
+    article = "<article><p>First, one.</p></article>"
+    for name in ("site no-sidebar", "has-banner", "with-comments", "social-science", "sidebar", "page-menu"):
+        assert html_text.main_text(f'<div class="{name}">{article}<div class="site-footer">F, f.</div></div>') == "First, one."
+    assert html_text.main_text("<div class='sidebar'><p>Most of it, by far.</p></div><p>Few.</p>").startswith("Most")
+    comments = "<div class='comments'><article><p>No.</p></article></div>"
+    assert html_text.main_text(f"<div><p>First, one.</p></div>{comments}") == "First, one."
+
+
 def test_poisson_steps_and_mixing(spark, docs):
     assert np.allclose(mixing.poisson_steps(1.0)[:3], [0.36788, 0.73576, 0.91970], atol=1e-5)
     rows = [(i, "abcd", None, "a" if i % 4 else "b", 4, "", "") for i in range(8000)]
