@@ -135,12 +135,49 @@ class _Blocks(HTMLParser):
             self.parts.append((data, self.open[-1][2] if self.open else 0))
 
 
-def content_blocks(blocks: list[tuple[str, int, str]], threshold: float = THRESHOLD) -> list[str]:
-    """The blocks whose tag path carries the text of the page.
+def _around(a: int, b: int, parents: list[int]) -> int:
+    """The nearest element that contains both."""
+    while a != b:
+        a, b = (parents[a], b) if a > b else (a, parents[b])
+    return a
+
+
+def _widened(chosen: list[int], best: list[int], heads: list[int], tags: list[str], parents: list[int]) -> list[bool]:
+    """Whether each element lies in the content around the chosen blocks.
+
+    That is the article around each of them, else the main element. On a page
+    with neither it is what contains the best blocks, and the headline too
+    unless only the whole page does.
+    """
+    outer = {"article": [0] * len(tags), "main": [0] * len(tags)}
+    for tag, of in outer.items():
+        for e in range(1, len(tags)):
+            of[e] = of[parents[e]] or (e if tags[e] == tag else 0)
+    roots = {outer["article"][e] or outer["main"][e] for e in chosen} - {0}
+    if not roots:
+        homes = [e if tags[e] in ("div", "section", "td", "body") else parents[e] for e in best]
+        root = homes[0]
+        for e in homes:
+            root = _around(root, e, parents)
+        for e in heads[:1]:
+            both = _around(root, e, parents)
+            root = root if tags[both] in ("", "html", "body") else both
+        roots = {root}
+    within = [e in roots for e in range(len(tags))]
+    for e in range(1, len(tags)):
+        within[e] = within[e] or within[parents[e]]
+    return within
+
+
+def content_blocks(
+    blocks: list[tuple[str, int, str]], tags: list[str], parents: list[int], threshold: float = THRESHOLD
+) -> list[str]:
+    """The blocks that carry the text of the page, from ``path, element, text`` of all.
 
     Text length and punctuation are summed per path and smoothed over the
     neighbouring paths in page order. Paths of one container (a heading and
-    its paragraphs) are fused, and containers far below the best one go.
+    its paragraphs) are fused, and containers far below the best one are not
+    chosen. Whatever else lies in the content around the chosen ones stays too.
     """
     if not blocks:
         return []
@@ -160,7 +197,15 @@ def content_blocks(blocks: list[tuple[str, int, str]], threshold: float = THRESH
     good = {c for c, s in fused.items() if s >= floor}
     # Lists, quotes and sections inside a chosen container belong to it.
     kept = {p for p, c in zip(paths, home) if any(c == g or (g.count("/") > 1 and c.startswith(g + "/")) for g in good)}
-    return [text for path, _, text in blocks if path in kept]
+    top = max(fused, key=fused.__getitem__)
+    within = _widened(
+        [e for p, e, _ in blocks if p in kept],
+        [e for p, e, _ in blocks if p.rpartition("/")[0] == top],
+        [e for _, e, _ in blocks if tags[e] == "h1"],
+        tags,
+        parents,
+    )
+    return [text for path, e, text in blocks if path in kept or within[e]]
 
 
 def main_text(html: str) -> str:
@@ -169,7 +214,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(content_blocks(parser.blocks()))
+    return "\n".join(content_blocks(parser.blocks(), parser.tags, parser.parents))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -105,6 +105,18 @@ def test_main_text():
     assert html_text.main_text("") == ""
 
 
+def test_main_text_keeps_short_parts_of_the_article():
+    long = "A long sentence, with some commas, that goes on. " * 20
+    text = long.strip()
+    page = "<body><div>Log in</div>{}<footer>F</footer></body>"
+    for tag in ("article", "main"):
+        html = page.format(f"<{tag}><h1>Title</h1><div><p>{long}</p></div></{tag}>")
+        assert html_text.main_text(html) == f"Title\n{text}"
+    html = page.format(f"<div><h1>Title</h1><p>Intro</p><div><p>{long}</p></div></div>")
+    assert html_text.main_text(html) == f"Title\nIntro\n{text}"
+    assert html_text.main_text(f"<body><p>{long}</p><ul><li>One</li></ul></body>") == f"{text}\nOne"
+
+
 def test_main_text_inside_marked_wrappers():
     article = "<article><p>First, one.</p></article>"
     for name in ("site no-sidebar", "has-banner", "with-comments", "social-science", "sidebar", "page-menu"):
