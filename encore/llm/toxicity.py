@@ -9,16 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import ids_and_texts, read, stored
-from encore.llm.labelled import fit_logistic, hashed_sample, predict_logistic, with_texts
+from encore.llm.labelled import fit_logistic, hashed_sample, with_texts
 
 TOKEN = re.compile(r"\w+")
-#: Contexts taken off each word and given to the shared backoff: this many, or this share of its class.
+#: Contexts taken off each word and given to the shared backoff, alike for all sizes of input.
+#: Below that, single chance finds in toxic texts outweigh real evidence.
 DISCOUNT = 3.0
-DISCOUNT_SHARE = 2e-6
 #: Labelled documents that calibrate the score, at most. They are not counted.
 CALIBRATION_ROWS = 10_000
 TOXIC_FROM = 0.3
@@ -52,65 +52,76 @@ def context_counts(labelled: DataFrame) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each word above the discount; all others share one."""
+    """Log-likelihood ratio of each counted word, as ``word, ratio``; all others share one."""
 
-    ratios: dict[str, float]
+    ratios: DataFrame
     other: float
     weights: np.ndarray | None = None
 
-    def features(self, text: str) -> list[float]:
-        """Length-normalised ratio, strongest word, and sum of the strong words on a log scale."""
-        tokens = set(TOKEN.findall(text.lower()))
-        if not tokens:
-            return [self.other, self.other, 0.0]
-        ratios = [self.ratios.get(t, self.other) for t in tokens]
-        return [sum(ratios) / len(ratios), max(ratios), float(np.log1p(sum(r - 1 for r in ratios if r > 1)))]
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        if self.weights is None or not len(texts):
-            return np.zeros(len(texts))
-        return predict_logistic(self.weights, np.array([self.features(t) for t in texts]))
-
-
-def fit_ratios(counts: DataFrame, discount: float = DISCOUNT, share: float = DISCOUNT_SHARE) -> ToxicityModel | None:
+    def features(self, texts: DataFrame) -> DataFrame:
+        """One row per text, with its other columns and ``a``, ``b`` and ``c``.
+
+        They are the length-normalised ratio, the strongest word, and the sum
+        of the strong words on a log scale, over the distinct words.
+        """
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                b["words"] = [list(set(TOKEN.findall(t.lower()))) for t in b.pop("text")]
+                yield b
+
+        carried = [c for c in texts.columns if c != "text"]
+        rows = texts.select(F.monotonically_increasing_id().alias("row"), *[F.col(c).cast("string") for c in carried], "text")
+        words = rows.mapInPandas(run, "row long, " + "".join(f"{c} string, " for c in carried) + "words array<string>")
+        words = words.select("row", *[F.col(c).cast("long") for c in carried], F.explode_outer("words").alias("token"))
+        # A text without words keeps one row, whose missing word has no ratio.
+        words = words.select("row", *carried, F.when(F.col("token").isNotNull(), F.xxhash64("token")).alias("word"))
+        ratio = F.coalesce("ratio", F.lit(self.other))
+        strong = F.when(F.col("word").isNotNull(), F.greatest(ratio - 1, F.lit(0.0))).otherwise(0.0)
+        scored = words.join(self.ratios, "word", "left").groupBy("row", *carried)
+        return scored.agg(F.avg(ratio).alias("a"), F.max(ratio).alias("b"), F.log1p(F.sum(strong)).alias("c")).drop("row")
+
+    def score(self) -> Column:
+        """The probability that a row of features is toxic."""
+        if self.weights is None:
+            return F.lit(0.0)
+        a, b, c, constant = map(float, self.weights)
+        z = F.col("a") * a + F.col("b") * b + F.col("c") * c + constant
+        return 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(35.0)), F.lit(-35.0))))
+
+
+def fit_ratios(counts: DataFrame, discount: float = DISCOUNT) -> ToxicityModel | None:
     """Compare the two classes' smoothed probabilities word by word.
 
     A class gives a word ``max(n - d, 0) + mass * shared``, where ``shared`` is
-    the word's part of both classes' contexts. A word that is within the
-    discount in both classes has the same ratio as every other such word, so
-    only the rest is gathered: at most ``1 / share`` words per class.
+    the word's part of both classes' contexts. The table of words stays in Spark.
     """
     counts = stored(counts, "toxicity")
-    sizes = {r.toxic: float(r.n) for r in counts.groupBy("toxic").agg(F.sum("n").alias("n")).collect()}
-    if set(sizes) != {0, 1}:
+    kept_back = F.sum(F.least(F.col("n").cast("double"), F.lit(discount)))
+    totals = {r.toxic: r for r in counts.groupBy("toxic").agg(F.sum("n").alias("n"), kept_back.alias("mass")).collect()}
+    if set(totals) != {0, 1}:
         return None
-    d = {c: max(discount, share * n) for c, n in sizes.items()}
-    limit = F.when(F.col("toxic") == 1, d[1]).otherwise(d[0])
-    mass = {r.toxic: r.m for r in counts.groupBy("toxic").agg(F.sum(F.least(F.col("n").cast("double"), limit)).alias("m")).collect()}
-    by_word = counts.groupBy("token").agg(*[F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)])
-    words = by_word.where((F.col("n0") > d[0]) | (F.col("n1") > d[1])).toPandas()
-    shared = (words["n0"] + words["n1"]) / (sizes[0] + sizes[1])
-    p = [(np.maximum(words[f"n{c}"] - d[c], 0) + mass[c] * shared) / sizes[c] for c in (0, 1)]
-    other = float(np.log(mass[1] / sizes[1]) - np.log(mass[0] / sizes[0]))
-    return ToxicityModel(dict(zip(words["token"], np.log(p[1] / p[0]))), other)
+    size, mass = [float(totals[c].n) for c in (0, 1)], [float(totals[c].mass) for c in (0, 1)]
+    by_word = counts.groupBy(F.xxhash64("token").alias("word")).agg(
+        *[F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
+    )
+    shared = (F.col("n0") + F.col("n1")) / sum(size)
+    p = [(F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)) + mass[c] * shared) / size[c] for c in (0, 1)]
+    other = float(np.log(mass[1] / size[1]) - np.log(mass[0] / size[0]))
+    return ToxicityModel(stored(by_word.select("word", F.log(p[1] / p[0]).alias("ratio")), "toxicity"), other)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit on the labelled documents outside the held-out fold; None unless both labels occur."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
     texts = ids_and_texts(docs)
+    calibrating = hashed_sample(known.where(fold() == 3), CALIBRATION_ROWS)
     counted = texts.where(fold().isin(0, 1)).join(known.where(fold().isin(0, 1)), "doc_id")
     model = fit_ratios(context_counts(counted))
     if model is None:
         return None
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = [model.features(t) for t in b["text"]]
-            yield pd.DataFrame(rows, columns=["a", "b", "c"], dtype=float).assign(toxic=b["toxic"].to_numpy())
-
-    sample = with_texts(hashed_sample(known.where(fold() == 3), CALIBRATION_ROWS), texts)
-    rows = sample.mapInPandas(run, "a double, b double, c double, toxic int").toPandas().sort_values(["a", "b", "c", "toxic"])
+    rows = model.features(with_texts(calibrating, texts)).select("a", "b", "c", "toxic").toPandas()
+    rows = rows.sort_values(["a", "b", "c", "toxic"])
     if len(rows):
         model.weights = fit_logistic(rows[["a", "b", "c"]].to_numpy(), rows["toxic"].to_numpy(), ridge=0.1)
     return model
@@ -123,14 +134,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC
     labels of both kinds every score is 0.
     """
     model = fit_toxicity(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            score = shared.value.score(list(b["text"])) if shared.value else np.zeros(len(b))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": score})
-
-    scored = ids_and_texts(docs).mapInPandas(run, "doc_id long, score double")
+    texts = ids_and_texts(docs)
+    scored = model.features(texts).withColumn("score", model.score()) if model else texts.withColumn("score", F.lit(0.0))
     held_out = F.coalesce(fold() == 2, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxic_from).cast("int").alias("predicted"))
 

@@ -174,6 +174,13 @@ def test_learned_scores_on_held_out_rows(spark):
     assert held and sum(r.predicted == truth[r.doc_id][1] for r in held) > 0.95 * len(held)
 
 
+def test_rare_words_count_on_large_data(spark):
+    rows = [(0, "the", 10**8), (1, "the", 10**8), (1, "blorgface", 10)]  # an invented insult
+    model = toxicity.fit_ratios(spark.createDataFrame(rows, "toxic int, token string, n long"))
+    assert model.ratios.count() == 2
+    assert model.ratios.agg({"ratio": "max"}).first()[0] > model.other + 1
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS)
     for job in (exact_dedup.find_copies, jaccard.near_duplicates, substring_dedup.remove_repeats, mixing.mix_sources):
