@@ -116,8 +116,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
     texts = ids_and_texts(docs)
     calibrating = hashed_sample(known.where(fold() == 3), CALIBRATION_ROWS)
-    counted = texts.where(fold().isin(0, 1)).join(known.where(fold().isin(0, 1)), "doc_id")
-    model = fit_ratios(context_counts(counted))
+    counted = known.where(fold() != 2).join(F.broadcast(calibrating.select("doc_id")), "doc_id", "left_anti")
+    model = fit_ratios(context_counts(texts.where(fold() != 2).join(counted, "doc_id")))
     if model is None:
         return None
     rows = model.features(with_texts(calibrating, texts)).select("a", "b", "c", "toxic").toPandas()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -181,6 +182,15 @@ def test_rare_words_count_on_large_data(spark):
     assert model.ratios.agg({"ratio": "max"}).first()[0] > model.other + 1
 
 
+def test_labelled_rows_that_do_not_calibrate_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 3)
+    ids = range(80)
+    frame = spark.createDataFrame([(i, f"word{i}", "en", "s", 5, "", "") for i in ids], DOCS)
+    model = toxicity.fit_toxicity(frame, spark.createDataFrame([(i, 1, i % 2) for i in ids], LABELS))
+    held_out = sum(zlib.crc32(str(i).encode()) % 4 == 2 for i in ids)
+    assert model.ratios.count() == len(ids) - held_out - 3
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS)
     for job in (exact_dedup.find_copies, jaccard.near_duplicates, substring_dedup.remove_repeats, mixing.mix_sources):
