@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import read
@@ -18,6 +18,8 @@ from encore.llm.labelled import fit_logistic, hashed_sample, logit, predict_logi
 #: Labelled and unlabelled documents used for fitting, at most.
 LABELLED_ROWS = 12_000
 UNLABELLED_ROWS = 8_000
+#: Unlabelled documents that each source and language has in the sample, if it has so many.
+GROUP_ROWS = 20
 ROUNDS = 3
 #: A view hands a document on when it is this sure of its label.
 CONFIDENT = 0.95
@@ -103,12 +105,26 @@ def co_train(
     return CoTrained(*weights, combined)
 
 
+def unlabelled_sample(others: DataFrame, rows: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """At most ``rows`` ids of ``doc_id, lang, source``, with some of each source and language.
+
+    The first of every group come first, then the second ones and so on up to
+    ``group_rows``; a hashed sample of all documents fills the rest.
+    """
+    order = [F.xxhash64(F.lit(5), "doc_id"), F.col("doc_id")]
+    turn = F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))
+    first = others.where("doc_id is not null").distinct().withColumn("turn", turn).where(F.col("turn") <= group_rows)
+    rest = hashed_sample(others.select("doc_id").distinct(), rows).withColumn("turn", F.lit(group_rows + 1))
+    drawn = first.select("doc_id", "turn").unionByName(rest).groupBy("doc_id").agg(F.min("turn").alias("turn"))
+    return drawn.orderBy("turn", *order).limit(rows).select("doc_id")
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
     """Fit on hashed samples of labelled and other documents; None unless both labels occur."""
     labelled = labels.select("doc_id", "quality").where("quality in (0, 1)").dropDuplicates(["doc_id"])
-    others = docs.select("doc_id").join(labelled, "doc_id", "left_anti").distinct()
+    others = docs.select("doc_id", "lang", "source").join(labelled, "doc_id", "left_anti")
     sample = hashed_sample(labelled, LABELLED_ROWS).unionByName(
-        hashed_sample(others, UNLABELLED_ROWS).withColumn("quality", F.lit(-1))
+        unlabelled_sample(others, UNLABELLED_ROWS).withColumn("quality", F.lit(-1))
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -175,6 +175,14 @@ def test_learned_scores_on_held_out_rows(spark):
     assert held and sum(r.predicted == truth[r.doc_id][1] for r in held) > 0.95 * len(held)
 
 
+def test_every_source_and_language_is_in_the_unlabelled_sample(spark):
+    rows = [(i, "en", "large") for i in range(5000)] + [(5000 + i, "de", f"small{i % 9}") for i in range(18)]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string, source string")
+    drawn = [r.doc_id for r in cotraining.unlabelled_sample(frame, 100).collect()]
+    assert len(set(drawn)) == len(drawn) == 100
+    assert set(range(5000, 5018)) <= set(drawn)
+
+
 def test_rare_words_count_on_large_data(spark):
     rows = [(0, "the", 10**8), (1, "the", 10**8), (1, "blorgface", 10)]  # an invented insult
     model = toxicity.fit_ratios(spark.createDataFrame(rows, "toxic int, token string, n long"))
