@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from encore.operators import similarity
+from encore.functions.names import normalize_name_text
+from encore.operators import near_names, similarity
 from encore.plans import discovery
 from encore.plans.oracles import sql_text
 from tests.conftest import assert_same_rows, duck_for
@@ -43,3 +44,105 @@ def test_no_similar_artists(spark):
 @pytest.mark.parametrize("job", ["similar_artists"])
 def test_jobs_equal_their_sql(spark, any_dir, job):
     assert_same_rows(getattr(discovery, job)(spark, any_dir), duck_for(any_dir), sql_text(job))
+
+
+def edits(a, b):
+    """0 for equal texts, 1 for one edit, 2 for more."""
+    if a == b:
+        return 0
+    if len(a) == len(b):
+        differ = [k for k in range(len(a)) if a[k] != b[k]]
+        swapped = len(differ) == 2 and differ[1] == differ[0] + 1 and a[differ[0]] == b[differ[1]] and a[differ[1]] == b[differ[0]]
+        return 1 if len(differ) == 1 or swapped else 2
+    short, long = sorted((a, b), key=len)
+    return 1 if any(long[:k] + long[k + 1 :] == short for k in range(len(long))) and len(long) == len(short) + 1 else 2
+
+
+def proposals(catalog, aliases, plays):
+    """Compare every name with every other."""
+    target = {}
+    for bad, good in aliases:
+        target[bad] = max(good, target.get(bad, good))
+    names, users = {}, {}
+    for artist, name in catalog:
+        if name is not None and target.get(artist, artist) == artist:
+            names[artist] = max(name, names.get(artist, name))
+    names = {a: normalize_name_text(n, True) for a, n in names.items()}
+    names = {a: n for a, n in names.items() if n}
+    for user, artist, count in plays:
+        if count is not None:
+            users.setdefault(target.get(artist, artist), set()).add(user)
+    order = {a: (len(users.get(a, ())), -a) for a in names}
+    near = {a: [b for b in names if b != a and edits(names[a], names[b]) < 2] for a in names}
+    leaders = {a for a in names if all(order[b] < order[a] for b in near[a])}
+    found = []
+    for a in names:
+        above = [b for b in near[a] if b in leaders]
+        if a not in leaders and above:
+            best = max(above, key=order.get)
+            found.append((a, best, edits(names[a], names[best])))
+    return sorted(found)
+
+
+def test_proposed_aliases_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("ab c\u00e9", k=rng.randint(0, 5))) for _ in range(150)] + ["The A", "a, the", "\uff21b", "AB", "ba", "x" * 3000, "x" * 3001, None]
+    catalog = [(k, rng.choice(texts)) for k in range(260)] + [(k, rng.choice(texts)) for k in range(30)]
+    aliases = [(3, 4), (5, 5), (6, 7), (6, 2), (8, 9999)]
+    plays = [(rng.randint(0, 40), int(rng.triangular(0, 260, 0)), rng.choice([None, 1])) for _ in range(600)]
+    frames = [
+        spark.createDataFrame(catalog, "artist_id long, artist_name string"),
+        spark.createDataFrame(aliases, "bad_id long, good_id long"),
+        spark.createDataFrame(plays, "user_id long, artist_id long, play_count long"),
+    ]
+    assert sorted(map(tuple, near_names.propose_aliases(*frames).collect())) == proposals(catalog, aliases, plays)
+
+
+def test_proposals_on_the_tables(spark, any_dir):
+    con = duck_for(any_dir)
+    rows = [con.execute(f"SELECT * FROM {t}").fetchall() for t in ("artist_catalog", "artist_aliases", "artist_plays")]
+    got = sorted(map(tuple, discovery.propose_aliases(spark, any_dir).collect()))
+    leaders = {good for _, good, _ in got}
+    assert got and not leaders & {bad for bad, _, _ in got}
+    if len(rows[0]) < 1500:
+        assert got == proposals(*rows)
+
+
+def name_matches(subs, catalog, aliases):
+    target = {}
+    for bad, good in aliases:
+        target[bad] = max(good, target.get(bad, good))
+    index, plays = {}, {}
+    for artist, name in catalog:
+        if name is not None:
+            index.setdefault(normalize_name_text(name, True), set()).add(target.get(artist, artist))
+    for s in {(s[0], s[2]) for s in subs if s[2] is not None}:
+        artist = target.get(s[1], s[1])
+        plays[artist] = plays.get(artist, 0) + 1
+    found = []
+    for submission, user, name in {(s[0], s[1], s[3]) for s in subs if s[2] is None}:
+        norm = normalize_name_text(name, True)
+        ids = index.get(norm, set()) if norm else set()
+        best = max(ids, key=lambda a: (plays.get(a, 0), -a)) if ids else None
+        found.append((submission, user, name, len(ids), best))
+    return sorted(found)
+
+
+def test_name_matches_equal_brute_force(spark, any_dir):
+    con = duck_for(any_dir)
+    subs = con.execute("SELECT submission_id, user_id, artist_id, artist_name FROM submissions").fetchall()
+    want = name_matches(subs, con.execute("SELECT * FROM artist_catalog").fetchall(), con.execute("SELECT * FROM artist_aliases").fetchall())
+    got = discovery.match_submissions_by_name(spark, any_dir)
+    assert got.columns == ["submission_id", "user_id", "artist_name", "n_matches", "artist_id"]
+    assert sorted(map(tuple, got.collect())) == want and any(row[3] > 1 for row in want)
+
+
+def test_ambiguous_names_go_to_the_most_submitted_artist(spark):
+    subs = [(1, 7, None, " the  A "), (1, 7, None, " the  A "), (2, None, None, None), (3, 7, None, " "), (4, 7, 11, "x"), (5, 7, 12, "x"), (6, 7, 12, None), (6, 7, 12, None)]
+    catalog, aliases = [(10, "A, The"), (11, "THE a"), (9, "the a"), (13, None), (14, "")], [(12, 11)]
+    got = near_names.match_by_name(
+        spark.createDataFrame(subs, "submission_id long, user_id long, artist_id long, artist_name string"),
+        spark.createDataFrame(catalog, "artist_id long, artist_name string"),
+        spark.createDataFrame(aliases, "bad_id long, good_id long"),
+    )
+    assert sorted(map(tuple, got.collect())) == [(1, 7, " the  A ", 3, 11), (2, None, None, 0, None), (3, 7, " ", 0, None)]
