@@ -14,10 +14,15 @@ DEFAULT_SEED = 13
 BUCKETS = 10000
 
 
-def pair_bucket(seed: int, user_id: Column, artist_id: Column) -> Column:
-    """Bucket 0..9999 from the first 8 hex digits of md5('seed:user:artist')."""
+def pair_hash(seed: int, user_id: Column, artist_id: Column) -> Column:
+    """0 to 2^32 - 1 from the first 8 hex digits of md5('seed:user:artist')."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), user_id.cast("string"), artist_id.cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(BUCKETS))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def pair_bucket(seed: int, user_id: Column, artist_id: Column) -> Column:
+    """Bucket 0..9999 of a pair, from its hash."""
+    return F.pmod(pair_hash(seed, user_id, artist_id), F.lit(BUCKETS))
 
 
 def bucket_bounds(weights=DEFAULT_WEIGHTS) -> list[int]:

@@ -18,6 +18,7 @@ from encore.operators import evaluation as ev
 from encore.operators import recommend as rec
 from encore.operators import splits as sp
 from encore.operators.stats import heaviest_listener
+from encore.operators.submissions import submitted_plays
 from encore.sources.tables import ListeningData
 
 
@@ -73,6 +74,18 @@ def split_plays_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.assign_split_random(plays).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def split_plays_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical plays split 40/40/20 within each user; persisted for reuse."""
+    d = ListeningData(spark, data_dir)
+    return sp.assign_split_stratified(al.canonical_plays(d.plays, d.aliases)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def split_plays_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted plays per pair, split 40/40/20 by the day they were played; persisted for reuse."""
+    d = ListeningData(spark, data_dir)
+    return sp.assign_split_by_time(submitted_plays(d.submissions, d.aliases)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per split."""
     return sp.split_sizes(prepare(spark, data_dir).split)

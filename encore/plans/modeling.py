@@ -20,9 +20,9 @@ from encore.operators import evaluation as ev
 from encore.operators import recommend as rec
 from encore.operators import splits as sp
 from encore.operators.stats import heaviest_listener
-from encore.plans.evaluation import prepare
+from encore.plans.evaluation import prepare, split_plays_by_time
 from encore.session import new_run_dir
-from encore.sources.store import is_committed, read_parquet, write_parquet
+from encore.sources.store import is_committed, read_parquet, write_parquet, written
 from encore.sources.tables import ListeningData
 
 SWEEP_RANKS = (2, 10, 20)
@@ -225,6 +225,33 @@ def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_pairs(ev.pairs_of(p.validation), A.user_factors(model), A.item_factors(model))
 
 
+def backtest_by_time(spark: SparkSession, data_dir: str, rank: int = A.DEFAULT_RANK) -> DataFrame:
+    """How well models of earlier plays predict the new artists that users played later.
+
+    Implicit ALS and plain popularity are trained on the submissions of the first
+    days and scored on both later splits, only on artists that are new to the user.
+    Returns ``model, heldout, n_users, score``.
+    """
+    split = split_plays_by_time(spark, data_dir)
+    train = sp.split_part(split, "train")
+    known = ev.pairs_of(train)
+    new = {
+        name: ev.pairs_of(sp.split_part(split, name)).join(known, ["user_id", "artist_id"], "left_anti")
+        for name in ("validation", "test")
+    }
+    catalog = ListeningData(spark, data_dir).catalog
+    popularity = ev.popularity_evaluate(train, new, catalog)
+    if train.isEmpty():
+        als = popularity  # nothing to train on: no users and no scores
+    else:
+        model = A.train_als(train, rank=rank)
+        als = ev.evaluate_many(train, new, catalog, A.user_factors(model), A.item_factors(model))
+    als, popularity = (df.select(F.lit(name).alias("model"), "heldout", "n_users", "score") for name, df in (("als", als), ("popularity", popularity)))
+    scores = written(als.unionByName(popularity), f"{new_run_dir(spark, 'backtest_by_time')}/scores")
+    split.unpersist()
+    return scores
+
+
 def als_recommendation_report(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """'Artist <position>: <name>' lines of the best model's top five for the heaviest listener.
 

@@ -51,6 +51,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back."""
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 class VersionedTable:
     """An immutable-version table with an append-only commit log."""
 
