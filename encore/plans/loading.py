@@ -56,6 +56,17 @@ def alias_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.rejects(L.parse_alias_lines(ListeningData(spark, data_dir).alias_lines))
 
 
+def load_text_folder(spark: SparkSession, folder: str, out_dir: str | None = None, mode: str = "drop") -> DataFrame:
+    """Load the text files delivered in a folder; returns plays with canonical artist ids.
+
+    ``folder`` holds ``plays``, ``artists`` and ``aliases``, each a folder of text
+    files. The loaded tables and, in mode 'drop', the malformed lines are written
+    under ``out_dir``; mode 'fail' stops at any malformed line.
+    """
+    plays, catalog, aliases = (L.read_text_files(spark, f"{folder}/{kind}") for kind in ("plays", "artists", "aliases"))
+    return loaders.load_text_deliveries(plays, catalog, aliases, out_dir or new_run_dir(spark, "load_text_folder"), mode)
+
+
 class Refresh:
     """Upsert delivered lines into a table, resumable by delivery file.
 

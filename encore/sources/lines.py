@@ -140,10 +140,22 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write (file_name, line_no, line) as one text file per file_name, in line order.
+
+    The text of each file lies in the folder ``file_name=<name>`` of ``path``, which
+    must be new. A task streams the sorted lines of a file, so a file may be larger
+    than its memory.
+    """
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", "line").write.partitionBy("file_name").option("lineSep", "\n").mode("errorifexists").text(path)
+
+
 def read_text_files(spark: SparkSession, paths) -> DataFrame:
     """Raw delivered text files as (file_name, line_no, line).
 
-    Spark splits large files into blocks that different tasks read. Line
+    Reads plain files, or a folder as ``write_text_files`` makes it. Spark splits
+    large files into blocks that different tasks read. Line
     numbers are assembled without sending a file to one task: each block's
     line count and first row id are aggregated (one row per block), a
     running sum over a file's blocks gives each block's offset, and a line's
@@ -151,9 +163,11 @@ def read_text_files(spark: SparkSession, paths) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+    found = spark.read.option("lineSep", "\n").text(paths)
+    name = F.col("file_name").cast("string") if "file_name" in found.columns else F.col("_metadata.file_name")
+    raw = found.select(
+        name.alias("file_name"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.aliases import canonicalize
 from encore.sources import lines as L
 from encore.sources.store import read_parquet, write_parquet
 
@@ -66,3 +67,20 @@ def load_alias_lines(lines: DataFrame, out_dir: str, mode: str = "drop") -> Data
     good, bad = split_good_and_rejects(parsed, ["bad_id", "good_id"], mode)
     table = L.last_line_wins(good, ["bad_id"], ["good_id"])
     return _write(table, bad, out_dir, "aliases", mode).select("bad_id", F.col("good_id"))
+
+
+def load_text_deliveries(plays: DataFrame, catalog: DataFrame, aliases: DataFrame, out_dir: str, mode: str = "drop") -> DataFrame:
+    """Load the lines of all three kinds of file; plays with canonical artist ids.
+
+    In mode 'fail' a malformed line of any kind stops the load before anything is
+    written. Writes the tables ``plays`` (user_id, artist_id, play_count, one row
+    per good line), ``catalog`` (the last name of each id) and ``aliases`` under
+    ``out_dir``, each in a folder with its own quarantine.
+    """
+    plays, bad_plays = split_good_and_rejects(L.parse_play_lines(plays), ["user_id", "artist_id", "play_count"], mode)
+    catalog, bad_catalog = split_good_and_rejects(L.parse_catalog_lines(catalog), ["artist_id", "artist_name"], mode)
+    aliases, bad_aliases = split_good_and_rejects(L.parse_alias_lines(aliases), ["bad_id", "good_id"], mode)
+    _write(L.last_line_wins(catalog, ["artist_id"], ["artist_name"]), bad_catalog, f"{out_dir}/catalog", "catalog", mode)
+    aliases = _write(L.last_line_wins(aliases, ["bad_id"], ["good_id"]), bad_aliases, f"{out_dir}/aliases", "aliases", mode)
+    canonical = canonicalize(plays.select("user_id", "artist_id", "play_count"), aliases)
+    return _write(canonical, bad_plays, f"{out_dir}/plays", "plays", mode)
