@@ -29,9 +29,11 @@ def recommend(
     return top.select("user_id", "position", F.col("item_id").alias("artist_id"), "score")
 
 
-def with_names(recs: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_names(recs: DataFrame, aliases: DataFrame, catalog: DataFrame, *kept: str) -> DataFrame:
     """Map each recommended id once through the aliases and attach its name.
 
+    ``kept`` names further columns of ``recs`` to keep, such as the score.
+
     name_id is the largest alias target of the id, or the id itself; the
     name is the largest non-NULL catalog name of name_id, NULL if none.
     """
@@ -41,7 +43,7 @@ def with_names(recs: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataF
         recs.join(targets, "artist_id", "left")
         .withColumn("name_id", F.coalesce(F.col("good_id"), F.col("artist_id")))
         .join(names, "name_id", "left")
-        .select("user_id", "position", "artist_id", "name_id", "artist_name")
+        .select("user_id", "position", "artist_id", *kept, "name_id", "artist_name")
     )
 
 

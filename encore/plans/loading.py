@@ -127,7 +127,7 @@ def refresh_play_counts(spark: SparkSession, data_dir: str, state_dir: str | Non
     job = Refresh(
         spark,
         d.plays,
-        state_dir or new_run_dir(spark, "refresh_play_counts"),
+        state_dir or d.state_dir("refresh_play_counts", "artist_plays", "play_dump_lines"),
         L.parse_play_lines,
         ["user_id", "artist_id"],
         ["play_count"],
@@ -141,7 +141,7 @@ def refresh_artist_catalog(spark: SparkSession, data_dir: str, state_dir: str |
     job = Refresh(
         spark,
         d.catalog,
-        state_dir or new_run_dir(spark, "refresh_artist_catalog"),
+        state_dir or d.state_dir("refresh_artist_catalog", "artist_catalog", "artist_dump_lines"),
         L.parse_catalog_lines,
         ["artist_id"],
         ["artist_name"],
@@ -155,7 +155,7 @@ def refresh_artist_aliases(spark: SparkSession, data_dir: str, state_dir: str |
     job = Refresh(
         spark,
         d.aliases,
-        state_dir or new_run_dir(spark, "refresh_artist_aliases"),
+        state_dir or d.state_dir("refresh_artist_aliases", "artist_aliases", "alias_dump_lines"),
         L.parse_alias_lines,
         ["bad_id"],
         ["good_id"],

@@ -19,10 +19,13 @@ from encore.operators import als as A
 from encore.operators import evaluation as ev
 from encore.operators import recommend as rec
 from encore.operators import splits as sp
+from encore.operators.bootstrap import mean_differences
+from encore.operators.fold_in import explain, fold_in
 from encore.operators.stats import heaviest_listener
+from encore.operators.submissions import submission_counts
 from encore.plans.evaluation import prepare, split_plays_by_time
-from encore.session import new_run_dir
-from encore.sources.store import is_committed, read_parquet, write_parquet, written
+from encore.session import ensure_checkpoint_dir, new_run_dir
+from encore.sources.store import finish, finished, read_parquet, result, write_parquet, written
 from encore.sources.tables import ListeningData
 
 SWEEP_RANKS = (2, 10, 20)
@@ -84,33 +87,39 @@ class ModelSelection:
     def splits(self) -> dict:
         """The three splits, written once to the state folder and read back."""
         names = ("train", "validation", "test")
-        if not all(is_committed(self.spark, self._split_path(n)) for n in names):
+        if not all(finished(self.spark, self._split_path(n)) for n in names):
             p = prepare(self.spark, self.data.data_dir, persist=True)
             for n in names:
-                if not is_committed(self.spark, self._split_path(n)):
-                    write_parquet(sp.split_part(p.split, n), self._split_path(n))
+                if not finished(self.spark, self._split_path(n)):
+                    finish(sp.split_part(p.split, n), self._split_path(n))
             p.split.unpersist()
         return {
-            n: read_parquet(self.spark, self._split_path(n)).persist(StorageLevel.MEMORY_AND_DISK) for n in names
+            n: result(self.spark, self._split_path(n)).persist(StorageLevel.MEMORY_AND_DISK) for n in names
         }
 
+    def fitted(self, rank: int) -> ALSModel:
+        """The saved model of a rank that was scored before, else a new fit."""
+        if finished(self.spark, self._score_path(rank)):
+            return ALSModel.load(result(self.spark, self._score_path(rank), SCORE_SCHEMA).first()["model_path"])
+        return A.train_als(self.splits()["train"], rank=rank, blocks=self.blocks)
+
     def sweep(self) -> DataFrame:
         """Fit and score every rank not yet scored; returns all score rows."""
         parts = self.splits()
         for rank in self.ranks:
-            if is_committed(self.spark, self._score_path(rank)):
+            if finished(self.spark, self._score_path(rank)):
                 continue
             model = A.train_als(parts["train"], rank=rank, blocks=self.blocks)
             path = self._new_model_path(f"rank{rank}")
             model.write().save(path)
             row = model_score(parts["train"], parts["validation"], self.data.catalog, model)
-            write_parquet(
+            finish(
                 self.spark.createDataFrame([(rank, row["n_users"], row["score"], path)], SCORE_SCHEMA).coalesce(1),
                 self._score_path(rank),
             )
         out = None
         for rank in self.ranks:
-            part = read_parquet(self.spark, self._score_path(rank), SCORE_SCHEMA)
+            part = result(self.spark, self._score_path(rank), SCORE_SCHEMA)
             out = part if out is None else out.unionByName(part)
         return out
 
@@ -118,26 +127,29 @@ class ModelSelection:
         """The score row of the best rank: highest score, ties to lower rank."""
         return scores.orderBy(F.desc_nulls_last("score"), F.asc("rank")).first()
 
+    def has_best_model(self) -> bool:
+        return finished(self.spark, self._test_path)
+
     def best_model_path(self) -> str:
-        return read_parquet(self.spark, self._test_path, SCORE_SCHEMA).first()["model_path"]
+        return result(self.spark, self._test_path, SCORE_SCHEMA).first()["model_path"]
 
     def run(self) -> DataFrame:
         """(rank, validation_score, is_best, test_score) for every rank."""
         scores = self.sweep()
-        if not is_committed(self.spark, self._test_path):
+        if not finished(self.spark, self._test_path):
             best = self.best(scores)
             parts = self.splits()
             model = ALSModel.load(best["model_path"])
             row = model_score(parts["train"], parts["test"], self.data.catalog, model)
             path = self._new_model_path("best")
             model.write().save(path)
-            write_parquet(
+            finish(
                 self.spark.createDataFrame(
                     [(int(best["rank"]), row["n_users"], row["score"], path)], SCORE_SCHEMA
                 ).coalesce(1),
                 self._test_path,
             )
-        test = read_parquet(self.spark, self._test_path, SCORE_SCHEMA).select(
+        test = result(self.spark, self._test_path, SCORE_SCHEMA).select(
             F.col("rank").alias("__best"), F.col("n_users").alias("test_users"), F.col("score").alias("test_score")
         )
         return (
@@ -179,10 +191,14 @@ def select_best_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def selection_state(spark: SparkSession, data_dir: str) -> str:
+    """Where the model selection over these tables keeps its splits, models and scores."""
+    return ListeningData(spark, data_dir).state_dir("model_selection", "artist_plays", "artist_aliases", "artist_catalog")
+
+
 def model_selection_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Whole training job with resumable state; one row per rank tried."""
-    state = state_dir or new_run_dir(spark, "model_selection_job")
-    return ModelSelection(spark, data_dir, state).run().drop("test_users")
+    return ModelSelection(spark, data_dir, state_dir or selection_state(spark, data_dir)).run().drop("test_users")
 
 
 def als_recommend_named(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -192,7 +208,7 @@ def als_recommend_named(spark: SparkSession, data_dir: str, state_dir: str | Non
     every artist with a factor for the user (played ones included), maps the
     ids once through the aliases to catalog names and writes the result.
     """
-    state = state_dir or new_run_dir(spark, "als_recommend_named")
+    state = state_dir or selection_state(spark, data_dir)
     job = ModelSelection(spark, data_dir, state)
     job.run()
     model = ALSModel.load(job.best_model_path())
@@ -202,9 +218,9 @@ def als_recommend_named(spark: SparkSession, data_dir: str, state_dir: str | Non
     uf = A.user_factors(model).join(user, "id", "left_semi")
     named = rec.with_names(rec.recommend(uf, A.item_factors(model), n=5), d.aliases, d.catalog)
     out = f"{state}/named_recommendations"
-    if not is_committed(spark, out):
-        write_parquet(named, out)
-    return read_parquet(spark, out).select("user_id", "position", "artist_id", "name_id", "artist_name")
+    if not finished(spark, out):
+        finish(named, out)
+    return result(spark, out).select("user_id", "position", "artist_id", "name_id", "artist_name")
 
 
 def batch_recommendations(spark: SparkSession, data_dir: str, rank: int = A.DEFAULT_RANK) -> DataFrame:
@@ -252,6 +268,86 @@ def backtest_by_time(spark: SparkSession, data_dir: str, rank: int = A.DEFAULT_R
     return scores
 
 
+def best_model(spark: SparkSession, data_dir: str, train: DataFrame) -> ALSModel:
+    """The saved best model of the selection over these tables, else a fit of rank 10."""
+    job = ModelSelection(spark, data_dir, selection_state(spark, data_dir))
+    return ALSModel.load(job.best_model_path()) if job.has_best_model() else A.train_als(train)
+
+
+def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named top five new artists for every requested user with training plays.
+
+    Users are asked for in the table ``recommendation_requests``; repeated
+    requests change nothing. The result is written as a table.
+    """
+    p = prepare(spark, data_dir, persist=True)
+    users = p.data.requests.where("user_id is not null").distinct()
+    model = best_model(spark, data_dir, p.train)
+    played = ev.pairs_of(p.plays.join(users, "user_id", "left_semi"))
+    recs = rec.recommend_for_users(model, users, n=5, exclude=played)
+    named = rec.with_names(recs, p.data.aliases, p.data.catalog, "score")
+    out = written(named, f"{new_run_dir(spark, 'recommend_for_users')}/recommendations")
+    p.split.unpersist()
+    return out
+
+
+def recommend_from_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five new artists from recent submissions, also for users the model never saw.
+
+    Every user with a submission of an artist that has a factor is folded into the
+    fitted model. Artists that the user submitted or played are not offered again.
+    """
+    p = prepare(spark, data_dir, persist=True)
+    items = A.item_factors(best_model(spark, data_dir, p.train))
+    recent = submission_counts(p.data.submissions, p.data.aliases).checkpoint()
+    users = fold_in(recent.withColumnRenamed("plays", "play_count"), items).checkpoint()
+    known = ev.pairs_of(recent).unionByName(ev.pairs_of(p.plays)).distinct()
+    known = known.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    recs = rec.recommend(users.select("id", "features"), items, n=5, exclude=known)
+    recs = recs.join(users.select(F.col("id").alias("user_id"), "n_artists"), "user_id")
+    out = written(recs.select("user_id", "position", "artist_id", "score", "n_artists"), f"{new_run_dir(spark, 'recommend_from_submissions')}/recommendations")
+    p.split.unpersist()
+    return out
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three played artists behind each of the five new artists offered to every trained user."""
+    p = prepare(spark, data_dir, persist=True)
+    model = best_model(spark, data_dir, p.train)
+    items = A.item_factors(model)
+    recs = rec.recommend(A.user_factors(model), items, n=5, exclude=ev.pairs_of(p.plays))
+    out = written(explain(recs, p.train, items), f"{new_run_dir(spark, 'explain_recommendations')}/reasons")
+    p.split.unpersist()
+    return out
+
+
+def compare_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one rank of the sweep beats another on validation by more than chance.
+
+    Per pair of ranks: the mean difference of the users' overlaps (rank_b minus
+    rank_a) and its 95 % interval over redraws of the users.
+    """
+    job = ModelSelection(spark, data_dir, selection_state(spark, data_dir))
+    parts = job.splits()
+    scored = None
+    for rank in job.ranks:
+        model = job.fitted(rank)
+        overlaps = ev.user_overlap(parts["train"], parts["validation"], job.data.catalog, A.user_factors(model), A.item_factors(model))
+        overlaps = overlaps.select("user_id", F.struct(F.lit(rank).alias("rank"), "overlap").alias("score"))
+        scored = overlaps if scored is None else scored.unionByName(overlaps)
+    ensure_checkpoint_dir(spark)
+    # One row per user and rank; each user's few scores are paired within its row.
+    users = scored.groupBy("user_id").agg(F.array_sort(F.collect_list("score")).alias("scores")).checkpoint()
+    pairs = users.select("user_id", F.explode("scores").alias("a"), "scores").select("user_id", "a", F.explode("scores").alias("b"))
+    pairs = pairs.where("a.rank < b.rank").select(
+        F.col("a.rank").alias("rank_a"), F.col("b.rank").alias("rank_b"), "user_id", (F.col("b.overlap") - F.col("a.overlap")).alias("difference")
+    )
+    out = written(mean_differences(pairs, ["rank_a", "rank_b"]), f"{new_run_dir(spark, 'compare_ranks')}/ranks")
+    for part in parts.values():
+        part.unpersist()
+    return out
+
+
 def als_recommendation_report(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """'Artist <position>: <name>' lines of the best model's top five for the heaviest listener.
 

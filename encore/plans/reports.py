@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from encore.operators import aliases as al
 from encore.operators import stats as st
-from encore.plans.modeling import ModelSelection, als_recommend_named
+from encore.plans.modeling import ModelSelection, als_recommend_named, selection_state
 from encore.session import new_run_dir
-from encore.sources.store import is_committed, read_parquet, write_parquet
+from encore.sources.store import finish, finished, read_parquet, result, write_parquet
 from encore.sources.tables import ListeningData
 
 TOP_USER_LINE = "User %d has a total play count of %d and a mean play count of %d."
@@ -57,27 +57,27 @@ def recommender_end_to_end(spark: SparkSession, data_dir: str, state_dir: str |
     rerun with the same folder skips every finished step. Returns the report
     as (section, position, line).
     """
-    state = (state_dir or new_run_dir(spark, "recommender_end_to_end")).rstrip("/")
+    state = (state_dir or selection_state(spark, data_dir)).rstrip("/")
     d = ListeningData(spark, data_dir)
     profile_path = f"{state}/profile"
-    if not is_committed(spark, profile_path):
-        write_parquet(top_listener_lines(al.canonicalize(d.plays, d.aliases), 3), profile_path)
-    job = ModelSelection(spark, data_dir, f"{state}/selection")
+    if not finished(spark, profile_path):
+        finish(top_listener_lines(al.canonicalize(d.plays, d.aliases), 3), profile_path)
+    job = ModelSelection(spark, data_dir, state)
     parts = job.splits()
     sizes_path = f"{state}/split_sizes"
-    if not is_committed(spark, sizes_path):
+    if not finished(spark, sizes_path):
         sized = None
         for name in ("train", "validation", "test"):
             part = parts[name].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("split"), "n_rows")
             sized = part if sized is None else sized.unionByName(part)
-        write_parquet(sized.coalesce(1), sizes_path)
+        finish(sized.coalesce(1), sizes_path)
     selection = job.run()
-    named = als_recommend_named(spark, data_dir, f"{state}/selection")
+    named = als_recommend_named(spark, data_dir, state)
 
     order = F.array(F.lit("train"), F.lit("validation"), F.lit("test"))
     sections = [
-        read_parquet(spark, profile_path).select(F.lit("top_listeners").alias("section"), "position", "line"),
-        read_parquet(spark, sizes_path).select(
+        result(spark, profile_path).select(F.lit("top_listeners").alias("section"), "position", "line"),
+        result(spark, sizes_path).select(
             F.lit("split_sizes").alias("section"),
             F.array_position(order, F.col("split")).cast("int").alias("position"),
             F.format_string("%s has %d rows", F.col("split"), F.col("n_rows")).alias("line"),

@@ -1,10 +1,9 @@
-"""Streaming jobs over a data folder, run to completion with fresh state."""
+"""Streaming jobs over a data folder: each call catches up with its files and resumes after a stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.session import new_run_dir
 from encore.sources.tables import ListeningData
 from encore.streaming import jobs as S
 
@@ -21,19 +20,19 @@ def stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple:
 
 def user_stats_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-user totals from the play-count snapshot read as a stream."""
-    state = state_dir or new_run_dir(spark, "user_stats_stream")
+    state = state_dir or ListeningData(spark, data_dir).state_dir("user_stats_stream", "artist_plays")
     return S.user_stats_stream(spark, stream_source(spark, data_dir, "artist_plays"), state)
 
 
 def submission_play_counts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct submissions per (user, canonical artist) from the stream."""
-    state = state_dir or new_run_dir(spark, "submission_play_counts_stream")
     d = ListeningData(spark, data_dir)
+    state = state_dir or d.state_dir("submission_play_counts_stream", "submissions", "artist_aliases")
     return S.submission_play_counts_stream(spark, stream_source(spark, data_dir, "submissions"), d.aliases, state)
 
 
 def artist_daily_plays_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily plays and listeners per canonical artist from the stream."""
-    state = state_dir or new_run_dir(spark, "artist_daily_plays_stream")
     d = ListeningData(spark, data_dir)
+    state = state_dir or d.state_dir("artist_daily_plays_stream", "submissions", "artist_aliases")
     return S.artist_daily_plays_stream(spark, stream_source(spark, data_dir, "submissions"), d.aliases, state)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 WORK_SUBDIR = "encore"
 
@@ -43,9 +44,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/run-{uuid.uuid4().hex}"
 
 
-def job_state_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for a resumable job, keyed by the job's inputs."""
-    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/state-{key}"
+def job_state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder in which a job resumes, as long as its input files stay the same.
+
+    The name holds a hash of the path, size and time of every input file, so
+    changed or added files start the job afresh. Only file listings are read.
+    """
+    files = spark.read.format("binaryFile").load(list(inputs)).select("path", "length", "modificationTime")
+    row = files.agg(F.count("path").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/state-{row['n']}-{(row['h'] or 0) % 2**64:016x}"
 
 
 _SHIPPED: set = set()

@@ -103,6 +103,21 @@ class VersionedTable:
         return read_parquet(self.spark, path)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """True when a job step stored its result at ``path``."""
+    return VersionedTable(spark, path).latest() is not None
+
+
+def finish(df: DataFrame, path: str) -> None:
+    """Store the result of a job step. A write that was stopped halfway doesn't count."""
+    VersionedTable(df.sparkSession, path).commit(df)
+
+
+def result(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored result of a finished job step."""
+    return VersionedTable(spark, path).read(schema)
+
+
 class ChangelogTable:
     """A keyed table kept as committed change batches, for streaming sinks.
 
@@ -110,44 +125,48 @@ class ChangelogTable:
     then commits one log row; a replayed batch id that is already committed
     is skipped, which makes the sink exactly-once. Readers take the newest
     row per key, so a write costs the size of the change, not of the table.
+    After every ``compact_every`` batches the newest rows are written as one
+    table, and readers start from there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list):
+    def __init__(self, spark: SparkSession, root: str, keys: list, compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.log_path = f"{self.root}/_commits"
+        self.compact_every = compact_every
 
-    def _log(self) -> DataFrame | None:
+    def _log(self, name: str) -> list:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{name}").collect()
         except AnalysisException:
-            return None
-
-    def committed_batches(self) -> list:
-        """(version, path) of every committed batch: one small row each."""
-        log = self._log()
-        if log is None:
             return []
-        return [(r["version"], r["path"]) for r in log.select("version", "path").collect()]
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if any(v == batch_id for v, _ in self.committed_batches()):
-            return
-        path = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:12]}"
-        write_parquet(batch.withColumn("__batch", F.lit(batch_id).cast("bigint")), path)
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        path = f"{self.root}/{kind}{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        write_parquet(rows, path)
         entry = self.spark.createDataFrame([(batch_id, path, None)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_commits/{kind}{batch_id:010d}")
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The newest committed row per key."""
-        paths = [p for _, p in self.committed_batches()]
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Each batch has its own log entry, so only that one is looked up.
+        if not self._log(f"b{batch_id:010d}"):
+            self._commit(batch.withColumn("__batch", F.lit(batch_id).cast("bigint")), batch_id, "b")
+        if (batch_id + 1) % self.compact_every == 0 and not self._log(f"c{batch_id:010d}"):
+            self._commit(self._newest(batch.schema), batch_id, "c")
+
+    def _newest(self, schema: T.StructType) -> DataFrame:
+        """The newest committed row per key, with its batch id."""
+        whole = max(((r["version"], r["path"]) for r in self._log("c*")), default=(-1, None))
+        paths = {r["version"]: r["path"] for r in self._log("b*") if r["version"] > whole[0]}
+        full = T.StructType([*schema.fields, T.StructField("__batch", T.LongType())])
+        paths = [*paths.values(), *([whole[1]] if whole[1] else [])]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
+            return self.spark.createDataFrame([], full)
         rows = self.spark.read.schema(full).parquet(*paths)
-        values = [f.name for f in schema.fields if f.name not in self.keys]
+        values = [f.name for f in full.fields if f.name not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
-        return latest.select(*self.keys, *[F.col(f"__v.{v}").alias(v) for v in values]).select(
-            *[f.name for f in schema.fields]
-        )
+        return latest.select(*self.keys, "__v.*").select(full.names)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The newest committed row per key."""
+        return self._newest(schema).drop("__batch")

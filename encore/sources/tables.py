@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from encore.session import job_state_dir
+
 PLAYS_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -62,6 +64,7 @@ SCHEMAS = {
     "artist_dump_lines": DUMP_LINES_SCHEMA,
     "alias_dump_lines": DUMP_LINES_SCHEMA,
     "submissions": SUBMISSIONS_SCHEMA,
+    "recommendation_requests": T.StructType([T.StructField("user_id", T.LongType())]),
 }
 
 
@@ -84,6 +87,10 @@ class ListeningData:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def state_dir(self, job: str, *tables: str) -> str:
+        """Where a job over these tables resumes; a new folder once their files change."""
+        return job_state_dir(self.spark, job, *[table_path(self.data_dir, t) for t in tables])
+
     @property
     def plays(self) -> DataFrame:
         return self.table("artist_plays")
@@ -100,6 +107,10 @@ class ListeningData:
     def submissions(self) -> DataFrame:
         return self.table("submissions")
 
+    @property
+    def requests(self) -> DataFrame:
+        return self.table("recommendation_requests")
+
     @property
     def play_lines(self) -> DataFrame:
         return self.table("play_dump_lines")

@@ -140,9 +140,8 @@ def submission_play_counts_stream(
 ) -> DataFrame:
     """Distinct submissions and latest play time per (user, canonical artist).
 
-    Resubmissions are verbatim copies with the same receive time, so they are
-    dropped within a watermark on received_at; the deduplication state stays
-    bounded by the watermark delay. Retries under a new id count again.
+    Resubmissions are dropped however late they arrive, so the state remembers
+    every submission id; keep it in RocksDB. Retries under a new id count again.
     """
     start_submission_play_counts(spark, submissions_source, aliases, state_dir, None, max_files)
     return read_submission_play_counts(spark, state_dir)

@@ -14,6 +14,7 @@ ARROW_SCHEMAS = {
     "play_dump_lines": pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]),
     "artist_dump_lines": pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]),
     "alias_dump_lines": pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]),
+    "recommendation_requests": pa.schema([("user_id", pa.int64())]),
     "submissions": pa.schema(
         [
             ("submission_id", pa.int64()),
