@@ -14,24 +14,19 @@ from encore.operators.aliases import canonicalize
 from encore.operators.submissions import distinct_submissions
 
 
-def approx_listeners(canon_plays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct listeners per artist, exact for small audiences.
+def approx_listeners(canon_plays: DataFrame, rsd: float = 0.01, exact_below: int = 200, sketch_from: int = 10_000) -> DataFrame:
+    """Estimated distinct listeners per artist, exact for all but very popular ones.
 
-    A HyperLogLog++ sketch per artist (relative error ``rsd``) answers the
-    large audiences. Artists whose estimate is below ``exact_below`` are
-    counted exactly from their (artist, user) pairs, which are few by
-    construction, so every count below 100 is exact.
+    Only artists with ``sketch_from`` play rows or more get a HyperLogLog++ sketch
+    (relative error ``rsd``), since a sketch costs more than counting few rows.
+    All others, and those whose estimate is below ``exact_below``, are counted.
     """
-    est = canon_plays.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("artist_id")
-    exact = (
-        canon_plays.join(small, "artist_id", "left_semi")
-        .groupBy("artist_id")
-        .agg(F.countDistinct("user_id").alias("exact"))
-    )
-    return est.join(exact, "artist_id", "left").select(
-        "artist_id", F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("listeners")
-    )
+    # At most (play rows / sketch_from) artists.
+    large = canon_plays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= sketch_from).select("artist_id")
+    sketched = canon_plays.join(F.broadcast(large), "artist_id", "left_semi").groupBy("artist_id")
+    sketched = sketched.agg(F.approx_count_distinct("user_id", rsd).alias("listeners")).where(F.col("listeners") >= exact_below)
+    counted = canon_plays.join(F.broadcast(sketched.select("artist_id")), "artist_id", "left_anti")
+    return counted.groupBy("artist_id").agg(F.countDistinct("user_id").alias("listeners")).unionByName(sketched)
 
 
 def approx_total_quantiles(plays: DataFrame, probs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 100_000) -> DataFrame:

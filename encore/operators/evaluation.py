@@ -52,9 +52,9 @@ def unseen_candidates(users: DataFrame, candidate_ids: DataFrame, train: DataFra
     """Every (user, candidate) pair with the user's training items removed.
 
     users: (user_id); candidate_ids: (artist_id). The output is by definition
-    users x candidates in size; it is built on the same block grid as the
-    retrieval (an equi-join on block keys, each block bounded), and training
-    pairs are removed with an anti join.
+    users x candidates in size, so the pairs are only formed at the very end:
+    each user meets each block of candidates as one list, less what it trained
+    on in that block, and no pair is shuffled.
     """
     n_users = users.count()
     n_items = candidate_ids.count()
@@ -63,18 +63,14 @@ def unseen_candidates(users: DataFrame, candidate_ids: DataFrame, train: DataFra
         return spark.createDataFrame([], "user_id bigint, artist_id bigint")
     n_ib = max(1, math.ceil(n_items / items_per_block))
     n_ub = max(1, math.ceil(n_users / users_per_block))
-    u = users.select(
-        "user_id",
-        F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).alias("ub"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)).cast("array<bigint>")).alias("ib"),
-    )
-    i = candidate_ids.select(
-        "artist_id",
-        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)).cast("array<bigint>")).alias("ub"),
-        F.pmod(F.xxhash64("artist_id"), F.lit(n_ib)).alias("ib"),
-    )
-    grid = u.join(i, ["ub", "ib"], "inner").select("user_id", "artist_id")
-    return grid.join(pairs_of(train), ["user_id", "artist_id"], "left_anti")
+    ib = F.pmod(F.xxhash64("artist_id"), F.lit(n_ib)).cast("int").alias("ib")
+    seen = pairs_of(train).groupBy("user_id", ib).agg(F.collect_list("artist_id").alias("seen"))
+    u = users.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib")).join(seen, ["user_id", "ib"], "left")
+    u = u.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
+    blocks = candidate_ids.groupBy(ib).agg(F.collect_list("artist_id").alias("ids"))
+    blocks = blocks.withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
+    left = F.array_except("ids", F.coalesce("seen", F.array().cast("array<bigint>")))
+    return u.join(blocks, ["ub", "ib"]).select("user_id", F.explode(left).alias("artist_id"))
 
 
 def candidate_counts(train: DataFrame, heldout: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.aliases import alias_targets
+from encore.operators.catalog import artist_names
 from encore.operators.upsert import upsert
 from encore.session import new_run_dir
 from encore.sources import lines as L
 from encore.sources import loaders
-from encore.sources.store import VersionedTable
+from encore.sources.store import VersionedTable, written
 from encore.sources.tables import ListeningData
 
 
@@ -67,6 +69,48 @@ def load_text_folder(spark: SparkSession, folder: str, out_dir: str | None = Non
     return loaders.load_text_deliveries(plays, catalog, aliases, out_dir or new_run_dir(spark, "load_text_folder"), mode)
 
 
+def make_small_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, users: int = 50) -> DataFrame:
+    """Text files with all that concerns the heaviest listeners, for trials on one machine.
+
+    Writes ``plays``, ``aliases`` and ``artists`` in the layout that
+    ``load_text_folder`` reads, and returns their lines as (file, line). For these
+    users they give the same canonical plays and names as the full tables.
+    """
+    out = out_dir or new_run_dir(spark, "make_small_files")
+    lines = written(small_file_lines(ListeningData(spark, data_dir), users), f"{out}/lines")
+    for kind in ("plays", "aliases", "artists"):
+        own = lines.where(F.col("file") == kind)
+        # The order within a file has no meaning; a number per line keeps it fixed.
+        L.write_text_files(own.select(F.lit(f"{kind}.txt").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "line"), f"{out}/{kind}")
+    return lines
+
+
+def small_file_lines(d: ListeningData, users: int) -> DataFrame:
+    """(file, line) of the text files of the ``users`` heaviest listeners."""
+    counted = d.plays.where("play_count is not null")
+    totals = counted.groupBy("user_id").agg(F.sum("play_count").alias("total"))
+    heaviest = totals.orderBy(F.desc("total"), "user_id").limit(users).select("user_id")
+    plays = counted.join(F.broadcast(heaviest), "user_id", "left_semi")
+
+    targets = alias_targets(d.aliases)
+    played = plays.select(F.col("artist_id").alias("bad_id")).distinct()
+    first = targets.join(played, "bad_id", "left_semi")
+    # Names are looked up through one more alias, so the targets' own aliases belong here too.
+    second = targets.join(first.select(F.col("good_id").alias("bad_id")).distinct(), "bad_id", "left_semi")
+    aliases = first.union(second).distinct()
+
+    ids = played.union(aliases.select("bad_id")).union(aliases.select("good_id")).distinct().withColumnRenamed("bad_id", "artist_id")
+    names = artist_names(d.catalog).where("artist_name is not null").join(ids, "artist_id", "left_semi")
+    name = F.translate("artist_name", "\t\r\n", "   ")
+    parts = {
+        "plays": plays.select(F.concat_ws(" ", "user_id", "artist_id", "play_count").alias("line")),
+        "aliases": aliases.select(F.concat_ws("\t", "bad_id", "good_id").alias("line")),
+        "artists": names.select(F.concat_ws("\t", "artist_id", name).alias("line")),
+    }
+    plays, aliases, artists = (df.select(F.lit(kind).alias("file"), "line") for kind, df in parts.items())
+    return plays.union(aliases).union(artists)
+
+
 class Refresh:
     """Upsert delivered lines into a table, resumable by delivery file.
 

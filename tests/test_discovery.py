@@ -41,6 +41,29 @@ def test_no_similar_artists(spark):
     assert similarity.similar_artists(df).collect() == []
 
 
+def test_communities_follow_the_most_frequent_label(spark):
+    rng = random.Random(8)
+    links = [(a, b) for a in range(60) for b in rng.sample(range(a // 20 * 20, a // 20 * 20 + 20), 3) if a != b] + [(5, 45), (100, 101)]
+    near = {}
+    for a, b in links:
+        near.setdefault(a, {a}).add(b)
+        near.setdefault(b, {b}).add(a)
+    labels = {a: a for a in near}
+    for _ in range(4):
+        votes = {a: [labels[b] for b in near[a]] for a in near}
+        labels = {a: min(set(v), key=lambda x: (-v.count(x), x)) for a, v in votes.items()}
+    want = sorted((a, x, list(labels.values()).count(x)) for a, x in labels.items())
+    got = similarity.communities(spark.createDataFrame(links, "artist_id long, similar_id long"), rounds=4)
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_artist_communities_are_named(spark, small_dir):
+    got = discovery.artist_communities(spark, small_dir)
+    assert got.columns == ["artist_id", "community_id", "n_artists", "artist_name"]
+    rows = got.collect()
+    assert rows and sum(1 / r.n_artists for r in rows) == pytest.approx(len({r.community_id for r in rows}))
+
+
 @pytest.mark.parametrize("job", ["similar_artists"])
 def test_jobs_equal_their_sql(spark, any_dir, job):
     assert_same_rows(getattr(discovery, job)(spark, any_dir), duck_for(any_dir), sql_text(job))

@@ -6,10 +6,13 @@ import os
 
 import pytest
 
-from encore.plans.loading import load_text_folder
+from encore.operators.aliases import canonical_plays
+from encore.plans.loading import load_text_folder, make_small_files
+from encore.plans.oracles import sql_text
 from encore.sources import lines as L
 from encore.sources.loaders import MalformedLinesError
 from encore.sources.tables import ListeningData
+from tests.conftest import assert_same_rows, duck_for
 
 PLAYS = {"p-1.txt": ["1 10 5", "\t2  11\t7 later fields\r", "", "3 12", "+4 10 -1"], "p-2.txt": ["1 10 5", "5 20 1.5", "6 13 9223372036854775808"]}
 ARTISTS = {"a-1.txt": ["10\tTen\tmore", " 11 \t", "12 no tab", "10\t \"Ten\" "]}
@@ -63,3 +66,12 @@ def test_written_files_read_back_the_same(spark, small_dir, tmp_path):
     assert all(len([f for f in os.listdir(tmp_path / "files" / d) if f.endswith(".txt")]) == 1 for d in folders)
     back = L.read_text_files(spark, str(tmp_path / "files"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.select(back.columns).collect()))
+
+
+def test_small_files_load_to_the_same_plays(spark, any_dir, tmp_path):
+    lines = make_small_files(spark, any_dir, str(tmp_path / "small"))
+    assert_same_rows(lines, duck_for(any_dir), sql_text("make_small_files"))
+    small = load_text_folder(spark, str(tmp_path / "small"), str(tmp_path / "out"), "fail")
+    d = ListeningData(spark, any_dir)
+    whole = canonical_plays(d.plays, d.aliases).join(small.select("user_id").distinct(), "user_id", "left_semi")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, whole.select(small.columns).collect()))
