@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -183,20 +182,36 @@ def test_every_source_and_language_is_in_the_unlabelled_sample(spark):
     assert set(range(5000, 5018)) <= set(drawn)
 
 
-def test_rare_words_count_on_large_data(spark):
-    rows = [(0, "the", 10**8), (1, "the", 10**8), (1, "blorgface", 10)]  # an invented insult
-    model = toxicity.fit_ratios(spark.createDataFrame(rows, "toxic int, token string, n long"))
-    assert model.ratios.count() == 2
-    assert model.ratios.agg({"ratio": "max"}).first()[0] > model.other + 1
-
-
-def test_labelled_rows_that_do_not_calibrate_are_counted(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 3)
-    ids = range(80)
-    frame = spark.createDataFrame([(i, f"word{i}", "en", "s", 5, "", "") for i in ids], DOCS)
-    model = toxicity.fit_toxicity(frame, spark.createDataFrame([(i, 1, i % 2) for i in ids], LABELS))
-    held_out = sum(zlib.crc32(str(i).encode()) % 4 == 2 for i in ids)
-    assert model.ratios.count() == len(ids) - held_out - 3
+def test_toxic_phrase_of_ordinary_words(spark):
+    """Made-up texts: two harmless words are an insult only side by side, in this order."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(900):
+        words = [rnd.choice("abcdefgh") + rnd.choice("xyz") for _ in range(30)] + ["mud", "face"]
+        rnd.shuffle(words)
+        text = " ".join(words).replace("mud face", "face mud")
+        rows.append((i, text.replace(words[3], words[3] + " mud face", 1) if i % 3 == 0 else text, i % 3 == 0))
+    frame = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(7000, "mud ax face"), (7001, "ax mud face"), (7002, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(frame, labels).collect()}
+    assert got[7001].score > got[7000].score and 0 <= got[7002].score < 0.5
+    held = [(r.predicted, int(y)) for i, _, y in rows if (r := got[i]).held_out]
+    assert sum(p == y for p, y in held) > 0.9 * len(held)
+
+
+def test_evidence_grows_with_the_counts(spark):
+    rows = [(n, e, a, b) for n in (1, 2) for e, a, b in ((1, 10**8, 10**8), (2, 0, 1), (3, 0, 40), (4, 3, 0))]
+    model = toxicity.fit_ratios(spark.createDataFrame(rows, "length int, expression long, n0 long, n1 long"))
+    common, once, often, ordinary, unknown = model._ratios(1, np.arange(1, 6, dtype=np.uint64))[1]
+    assert ordinary < unknown < once < often and abs(common) < 0.01
+
+
+def test_context_counts_equal_sets(spark):
+    rows = [("One two one two", 0), ("one two", 1), ("one two", 1), ("", 1), ("two", 0)]
+    seen = [{(w, v) for t, y in rows if y == c for v, w in zip(["", *t.lower().split()], t.lower().split())} for c in (0, 1)]
+    want = sorted(tuple(sum(w == word for w, _ in s) for s in seen) for word in ("one", "two"))
+    counts = toxicity.context_counts(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sorted((r.n0, r.n1) for r in counts.where("length = 1").collect()) == want
 
 
 def test_empty_tables(spark):
