@@ -43,10 +43,12 @@ def _positions(split: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text, index - split.first[text], index + size <= split.first[text + 1]
 
 
-def _hashed(words: np.ndarray, size: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two parts of the hash of the windows that start at ``at``."""
+def _hashed(words: np.ndarray, size: int, at: np.ndarray, whole: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The two parts of the hash of the windows that start at ``at``; the second is 0 unless ``whole``."""
     if not len(at):
         return np.empty(0, np.int64), np.empty(0, np.int32)
+    if not whole:
+        return window_hashes(words, size)[at].view(np.int64), np.zeros(len(at), np.int32)
     second = window_hashes(mix(words + np.uint64(1)), size)[at] >> np.uint64(32)
     return window_hashes(words, size)[at].view(np.int64), second.astype(np.uint32).view(np.int32)
 
@@ -75,7 +77,10 @@ def _occurs_earlier(a, b, doc_id, at) -> np.ndarray:
 
 
 def _rows(columns: list[np.ndarray], settled: np.ndarray) -> pa.RecordBatch:
-    a, b, doc_id, at = columns
+    # In order of place, neighbouring rows are alike and compress well.
+    order = np.lexsort((columns[3], columns[2]))
+    settled = settled[order]
+    a, b, doc_id, at = (c[order] for c in columns)
     # Settled rows are dealt out by document, so their hash is not needed.
     columns = [np.where(settled, 0, a), np.where(settled, 0, b).astype(np.int32), doc_id, at.astype(np.int32), settled]
     return pa.record_batch([pa.array(c) for c in columns], [*_COLUMNS, "settled"])
