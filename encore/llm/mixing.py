@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.corpus import read
+from encore.llm.corpus import read, stored
 
 #: Without given weights a source weighs its size to this power, which lifts small sources.
 TEMPERATURE = 0.7
@@ -66,18 +66,19 @@ def mix_sources(
     the columns of ``docs``; a missing source is a source of its own, repeated
     rows draw alike, and the expected corpus size stays as it was.
     """
-    rates = source_rates(docs, weights, temperature)
+    # Written first, the rates have a known size: Spark broadcasts a few sources and never shuffles the texts by them.
+    rates = stored(source_rates(docs, weights, temperature), "mixing").select(F.col("mix_source").alias("_mix_source"), F.col("steps").alias("_mix_steps"))
     # 53 hashed bits make a double in [0, 1).
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(2**53))
-    drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("_point", point)
-    copies = F.expr("size(filter(steps, s -> s <= _point))")
+    drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("_mix_source"))).withColumn("_mix_point", point)
+    copies = F.expr("size(filter(_mix_steps, s -> s <= _mix_point))")
     repeated = (
-        drawn.withColumn("_n", copies)
-        .where("_n > 0")
-        .select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), "_n")).alias("_copy"))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
+        drawn.withColumn("_mix_n", copies)
+        .where("_mix_n > 0")
+        .select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), "_mix_n")).alias("_mix_copy"))
+        .withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_mix_copy"))
     )
-    return repeated.repartition("_order").sortWithinPartitions("_order").drop("_order", "_copy")
+    return repeated.repartition("_mix_order").sortWithinPartitions("_mix_order").drop("_mix_order", "_mix_copy")
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
