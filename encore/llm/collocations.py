@@ -167,7 +167,8 @@ def phrase_counts(docs: DataFrame, least: int = 10, group_occurrences: int = GRO
     frequent = dict(frequent)
     groups = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-total // group_occurrences))
     packed = texts.mapInArrow(lambda b: _suffixes(b, groups, frequent), "lang string, part long, words binary, codes binary, counts binary")
-    found = packed.groupBy("lang", "part").applyInArrow(
+    # As many partitions as groups, so that a task's share stays the same at every size.
+    found = packed.repartition(groups, "lang", "part").groupBy("lang", "part").applyInArrow(
         lambda t: _subtrees(t, frequent, least), "lang string, a binary, b binary, c binary, n long"
     )
     phrases = found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
