@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +30,8 @@ _PLACE = (
 #: must say so: 'site-footer' does, but 'no-sidebar' and 'social-science' do not.
 MARKED = re.compile(rf"(?:{_PLACE}[_-])*{_MARK}(?:[_-](?:{_MARK}|{_PLACE}))*", re.I)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose classes, ids and roles are looked at.
+CONTAINERS = set("div section ul ol dl table tr td header figure details fieldset center".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Block starts that end an open paragraph.
 ENDS_P = set("p div article section main header h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr figure address form".split()) | SKIPPED
@@ -41,20 +44,25 @@ THRESHOLD = 0.15
 class _Blocks(HTMLParser):
     """Collects the elements of a page, and its blocks in page order.
 
-    An element is a number above that of its parent; 0 is the page.
+    An element is a number above that of its parent; 0 is the page. Its tag path
+    is a number too, given to each pair of parent path and tag, so that deeply
+    nested pages cost no more than flat ones.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped with all inside, element
+        self.counts: Counter[str] = Counter()  # open elements per tag
         self.tags, self.parents, self.marked = [""], [0], [False]
+        self.paths: dict[tuple[int, str], int] = {(-1, ""): 0}
+        self.path, self.block = [0], [0]  # of each element: its tag path, and itself or the block around it
         self.parts: list[tuple[str, int]] = []  # text and its element
-        self.found: list[tuple[str, int, list[tuple[str, int]]]] = []
+        self.found: list[tuple[int, int, list[tuple[str, int]]]] = []
 
     def end_block(self) -> None:
         if any(not t.isspace() for t, _ in self.parts):
-            around = [(t, e) for t, _, e in self.open if t not in INLINE]
-            self.found.append(("/".join(t for t, _ in around), around[-1][1] if around else 0, self.parts))
+            e = self.block[self.open[-1][2]] if self.open else 0
+            self.found.append((self.path[e], e, self.parts))
         self.parts = []
 
     def _set_apart(self) -> list[bool]:
@@ -88,7 +96,7 @@ class _Blocks(HTMLParser):
             apart[e] = apart[e] or apart[self.parents[e]]
         return apart
 
-    def blocks(self) -> list[tuple[str, int, str]]:
+    def blocks(self) -> list[tuple[int, int, str]]:
         """``path, element, text`` of each block, without skipped parts."""
         apart = self._set_apart()
         joined = [(path, e, " ".join("".join(t for t, at in parts if not apart[at]).split())) for path, e, parts in self.found]
@@ -96,8 +104,11 @@ class _Blocks(HTMLParser):
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies inside it."""
+        if not any(self.counts[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
+                self.counts.subtract(t for t, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
@@ -116,9 +127,15 @@ class _Blocks(HTMLParser):
             return
         inside = bool(self.open) and self.open[-1][1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
-        outer_header = tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
-        marked = tag not in ("html", "body", "article", "main") and any(map(MARKED.fullmatch, names))
-        self.parents.append(self.open[-1][2] if self.open else 0)
+        outer_header = tag == "header" and not (self.counts["article"] or self.counts["main"])
+        # Headings often have ids made from their text, so a name says something of containers only.
+        marked = tag in CONTAINERS and any(map(MARKED.fullmatch, names))
+        parent = self.open[-1][2] if self.open else 0
+        self.parents.append(parent)
+        inline = tag in INLINE
+        self.path.append(self.path[parent] if inline else self.paths.setdefault((self.path[parent], tag), len(self.paths)))
+        self.block.append(self.block[parent] if inline else len(self.tags))
+        self.counts[tag] += 1
         self.open.append((tag, inside or tag in SKIPPED, len(self.tags)))
         self.tags.append(tag)
         self.marked.append(marked or outer_header or tag == "form")
@@ -169,43 +186,66 @@ def _widened(chosen: list[int], best: list[int], heads: list[int], tags: list[st
     return within
 
 
+def _scores(keys: list[int], texts: list[str]) -> dict[int, np.ndarray]:
+    """Text length and punctuation summed per key, in order of appearance."""
+    sums: dict[int, np.ndarray] = {}
+    for key, text in zip(keys, texts):
+        sums[key] = sums.get(key, 0) + np.array([len(text), len(PUNCTUATION.findall(text))], float)
+    return sums
+
+
+def _weight(sums: np.ndarray) -> np.ndarray:
+    return sums[..., 0] * np.sqrt(1 + sums[..., 1])
+
+
 def content_blocks(
-    blocks: list[tuple[str, int, str]], tags: list[str], parents: list[int], threshold: float = THRESHOLD
+    blocks: list[tuple[int, int, str]], above: list[int], tags: list[str], parents: list[int], threshold: float = THRESHOLD
 ) -> list[str]:
     """The blocks that carry the text of the page, from ``path, element, text`` of all.
 
-    Text length and punctuation are summed per path and smoothed over the
-    neighbouring paths in page order. Paths of one container (a heading and
-    its paragraphs) are fused, and containers far below the best one are not
-    chosen. Whatever else lies in the content around the chosen ones stays too.
+    ``above`` is the parent of each path. Text length and punctuation are summed
+    per path and smoothed over the neighbouring paths in page order. Paths of one
+    container (a heading and its paragraphs) are fused, and containers far below
+    the best one are not chosen. Of the elements on a chosen path, those far below
+    the best one are left out again, such as a second article with a teaser.
+    Whatever else lies in the content around the chosen ones stays too.
     """
     if not blocks:
         return []
-    paths = list(dict.fromkeys(p for p, _, _ in blocks))
-    at = {p: i for i, p in enumerate(paths)}
-    sums = np.zeros((len(paths), 2))
-    for path, _, text in blocks:
-        sums[at[path]] += len(text), len(PUNCTUATION.findall(text))
-    padded = np.pad(sums, ((1, 1), (0, 0)))
-    smooth = 0.8 * sums + 0.1 * (padded[:-2] + padded[2:])
-    score = smooth[:, 0] * np.sqrt(1 + smooth[:, 1])
-    fused: dict[str, float] = {}
-    home = [p.rpartition("/")[0] for p in paths]
-    for container, s in zip(home, score):
-        fused[container] = fused.get(container, 0.0) + s
+    texts = [text for *_, text in blocks]
+    by_path = _scores([p for p, *_ in blocks], texts)
+    padded = np.pad(np.array(list(by_path.values())), ((1, 1), (0, 0)))
+    score = _weight(0.8 * padded[1:-1] + 0.1 * (padded[:-2] + padded[2:]))
+    fused: dict[int, float] = {}
+    for path, s in zip(by_path, score.tolist()):
+        fused[above[path]] = fused.get(above[path], 0.0) + s
     floor = threshold * max(fused.values())
-    good = {c for c, s in fused.items() if s >= floor}
-    # Lists, quotes and sections inside a chosen container belong to it.
-    kept = {p for p, c in zip(paths, home) if any(c == g or (g.count("/") > 1 and c.startswith(g + "/")) for g in good)}
+    # Lists, quotes and sections inside a chosen container belong to it, unless that is the body.
+    good, deep = [False] * len(above), [False] * len(above)
+    for path in range(len(above)):
+        up = above[path]
+        chosen = fused.get(path, 0.0) >= floor > 0
+        inner = up > 0 and above[up] > 0
+        deep[path] = (chosen and inner) or (up >= 0 and deep[up])
+        good[path] = chosen or deep[path]
+
+    outer = [0] * len(tags)  # the article around each element, else the main element
+    for e in range(1, len(tags)):
+        up = outer[parents[e]]
+        outer[e] = e if tags[e] == "article" and tags[up] != "article" else up or (e if tags[e] == "main" else 0)
+    homes = [outer[e] or (e if tags[e] in ("div", "section", "td", "body") else parents[e]) for _, e, _ in blocks]
+    by_home = {home: _weight(s) for home, s in _scores(homes, texts).items()}
+    least = threshold * max(w for (p, *_), home in zip(blocks, homes) if good[above[p]] for w in [by_home[home]])
+    kept = [good[above[p]] and by_home[home] >= least for (p, *_), home in zip(blocks, homes)]
     top = max(fused, key=fused.__getitem__)
     within = _widened(
-        [e for p, e, _ in blocks if p in kept],
-        [e for p, e, _ in blocks if p.rpartition("/")[0] == top],
+        [e for (_, e, _), k in zip(blocks, kept) if k],
+        [e for (p, e, _), k in zip(blocks, kept) if k and above[p] == top] or [e for (_, e, _), k in zip(blocks, kept) if k],
         [e for _, e, _ in blocks if tags[e] == "h1"],
         tags,
         parents,
     )
-    return [text for path, e, text in blocks if path in kept or within[e]]
+    return [text for (_, e, text), k in zip(blocks, kept) if k or within[e]]
 
 
 def main_text(html: str) -> str:
@@ -214,7 +254,8 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(content_blocks(parser.blocks(), parser.tags, parser.parents))
+    above = [up for up, _ in parser.paths]
+    return "\n".join(content_blocks(parser.blocks(), above, parser.tags, parser.parents))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,7 +268,8 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page.
 
-    A missing or empty page has an empty text; repeated rows repeat.
+    A missing or empty page has an empty text; repeated rows repeat, and other
+    columns are ignored.
     """
     rows = pages.select(F.col("page_id").cast("string"), "url", F.coalesce("html", F.lit("")).alias("html"))
     out = rows.mapInPandas(_extract, "page_id string, url string, text string, n_chars long")

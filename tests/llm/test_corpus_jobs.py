@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -126,6 +127,31 @@ def test_main_text_inside_marked_wrappers():
     assert html_text.main_text(f"<div><p>First, one.</p></div>{comments}") == "First, one."
 
 
+def test_main_text_keeps_marked_headings_and_leaves_teasers_out():
+    long = "A long sentence, with some commas, that goes on. " * 20
+    text = long.strip()
+    headings = '<h2 id="social-media">Social media</h2><p class="notice">Short.</p><h2 id="related">Related work</h2>'
+    page = f"<body><article><h1>T</h1><p>{long}</p>{headings}</article>{{}}</body>"
+    want = f"T\n{text}\nSocial media\nShort.\nRelated work"
+    assert html_text.main_text(page.format("<article><h2>Next</h2><p>Read this, too.</p></article>")) == want
+    plain = f"<body><div><p>We use cookies.</p></div><div><h1>T</h1><p>{long}</p>{headings}</div></body>"
+    assert html_text.main_text(plain) == want
+
+
+def test_broken_pages_take_little_time():
+    begin = time.perf_counter()
+    for broken in ("<div>a", "<b>a", "</i>a", "<p><i>a", "<article>a", "<header>a", "<td>a"):
+        found = html_text.main_text("<div>" * 4000 + broken * 8000).count("a")
+        assert found == 8000 or broken == "<header>a"
+    assert time.perf_counter() - begin < 10
+
+
+def test_clashing_columns_in_mixing(spark):
+    rows = spark.createDataFrame([(k, "abc", "s", 1, 2, 3) for k in range(300)], "doc_id long, text string, source string, steps int, rate int, mix_source int")
+    mixed = mixing.mix_sources(rows)
+    assert mixed.columns == rows.columns and {tuple(r)[3:] for r in mixed.collect()} == {(1, 2, 3)}
+
+
 def test_poisson_steps_and_mixing(spark, docs):
     assert np.allclose(mixing.poisson_steps(1.0)[:3], [0.36788, 0.73576, 0.91970], atol=1e-5)
     rows = [(i, "abcd", None, "a" if i % 4 else "b", 4, "", "") for i in range(8000)]
