@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import read
-from encore.llm.labelled import fit_logistic, hashed_sample, logit, predict_logistic, with_texts
+from encore.llm.labelled import LossSums, fit_logistic, hashed_sample, logit, predict_logistic, with_texts
 
-#: Labelled and unlabelled documents used for fitting, at most.
+#: Labelled documents used for fitting, at most.
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 8_000
-#: Unlabelled documents that each source and language has in the sample, if it has so many.
-GROUP_ROWS = 20
 ROUNDS = 3
 #: A view hands a document on when it is this sure of its label.
 CONFIDENT = 0.95
@@ -76,56 +73,67 @@ def _logits(text_w, meta_w, text, meta):
 
 
 def co_train(
-    text: np.ndarray, meta: np.ndarray, y: np.ndarray, rounds: int = ROUNDS, confident: float = CONFIDENT
+    text: np.ndarray, meta: np.ndarray, y: np.ndarray, exchange: Callable[[list[np.ndarray]], list[LossSums]], rounds: int = ROUNDS
 ) -> CoTrained:
-    """Fit both views; ``y`` is 0 or 1, or -1 where no label is known.
+    """Fit both views on the labels ``y`` and on what each view learns from the other.
 
-    In every round each view learns from the true labels and from those that
-    the other view gave with confidence. A quarter of the labelled rows is
-    kept out of that and calibrates the combination.
+    ``exchange`` takes both views' weights and returns, per view, the loss over the
+    labels that the other view gives with confidence. A quarter of the labelled
+    rows is kept out of the fit and calibrates the combination.
     """
-    known = np.flatnonzero(y >= 0)
-    held = known[::4] if len(known) >= 40 else known
-    train = np.setdiff1d(known, held) if len(known) >= 40 else known
-    pool = np.flatnonzero(y < 0)
-    views, weights = (text, meta), []
-    given: list[tuple[np.ndarray, np.ndarray]] = [(pool[:0], y[:0])] * 2
-    for _ in range(rounds + 1):
-        weights = [
-            fit_logistic(v[np.concatenate([train, rows])], np.concatenate([y[train], labels]))
-            for v, (rows, labels) in zip(views, given)
-        ]
-        sure = []
-        for w, v in zip(weights, views):
-            p = predict_logistic(w, v[pool])
-            pick = (p >= confident) | (p <= 1 - confident)
-            sure.append((pool[pick], (p[pick] > 0.5).astype(y.dtype)))
-        given = [sure[1], sure[0]]
+    rows = np.arange(len(y))
+    held = rows[::4] if len(rows) >= 40 else rows
+    train = np.setdiff1d(rows, held) if len(rows) >= 40 else rows
+    weights = [fit_logistic(v[train], y[train]) for v in (text, meta)]
+    for _ in range(rounds):
+        given = exchange(weights)
+        weights = [fit_logistic(v[train], y[train], given=g) for v, g in zip((text, meta), given)]
     combined = fit_logistic(_logits(*weights, text[held], meta[held]), y[held], ridge=0.1)
     return CoTrained(*weights, combined)
 
 
-def unlabelled_sample(others: DataFrame, rows: int, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """At most ``rows`` ids of ``doc_id, lang, source``, with some of each source and language.
+def confident_losses(docs: DataFrame, weights: list[np.ndarray], confident: float = CONFIDENT) -> list[LossSums]:
+    """Per view, its loss over all documents that the other view is sure about.
 
-    The first of every group come first, then the second ones and so on up to
-    ``group_rows``; a hashed sample of all documents fills the rest.
+    Each task adds up its documents in one matrix per view, and the rows of these
+    matrices are added up in Spark, so the driver gets a single matrix per view.
     """
-    order = [F.xxhash64(F.lit(5), "doc_id"), F.col("doc_id")]
-    turn = F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))
-    first = others.where("doc_id is not null").distinct().withColumn("turn", turn).where(F.col("turn") <= group_rows)
-    rest = hashed_sample(others.select("doc_id").distinct(), rows).withColumn("turn", F.lit(group_rows + 1))
-    drawn = first.select("doc_id", "turn").unionByName(rest).groupBy("doc_id").agg(F.min("turn").alias("turn"))
-    return drawn.orderBy("turn", *order).limit(rows).select("doc_id")
+    sizes = [len(w) for w in weights]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Below the curvature stand the gradient and the number of rows.
+        sums = [np.zeros((n + 2, n)) for n in sizes]
+        for b in batches:
+            for i in range(0, len(b), 1000):
+                views = _views(b.iloc[i : i + 1000])
+                sure = [predict_logistic(w, v) for w, v in zip(weights, views)]
+                for total, v, p, other in zip(sums, views, sure, sure[::-1]):
+                    pick = (other >= confident) | (other <= 1 - confident)
+                    x = np.column_stack([v[pick], np.ones(int(pick.sum()))]).astype("float64")
+                    p = p[pick]
+                    total[:-2] += (x * (p * (1 - p))[:, None]).T @ x
+                    total[-2] += x.T @ (p - (other[pick] > 0.5))
+                    total[-1, 0] += len(x)
+        yield pd.DataFrame({"view": np.repeat([0, 1], [len(t) for t in sums]), "place": [k for t in sums for k in range(len(t))], "sums": [r for t in sums for r in t]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict[tuple[int, int], np.ndarray] = {}
+        for b in batches:
+            for view, place, sums in zip(b["view"], b["place"], b["sums"]):
+                merged[view, place] = merged.get((view, place), 0) + np.asarray(sums)
+        yield pd.DataFrame([(*key, row) for key, row in merged.items()], columns=["view", "place", "sums"])
+
+    schema = "view int, place int, sums array<double>"
+    found = _inputs(docs).mapInPandas(add, schema).repartition("view", "place").mapInPandas(merge, schema).collect()
+    totals = [np.zeros((n + 2, n)) for n in sizes]
+    for r in found:
+        totals[r.view][r.place] = r.sums
+    return [LossSums(w, t[-2], t[:-2], t[-1, 0]) for w, t in zip(weights, totals)]
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
-    """Fit on hashed samples of labelled and other documents; None unless both labels occur."""
+    """Fit on a hashed sample of labelled documents and on all others; None unless both labels occur."""
     labelled = labels.select("doc_id", "quality").where("quality in (0, 1)").dropDuplicates(["doc_id"])
-    others = docs.select("doc_id", "lang", "source").join(labelled, "doc_id", "left_anti")
-    sample = hashed_sample(labelled, LABELLED_ROWS).unionByName(
-        unlabelled_sample(others, UNLABELLED_ROWS).withColumn("quality", F.lit(-1))
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -133,13 +141,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
             packed = [t.tobytes() + m.tobytes() for t, m in zip(text, meta)]
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "views": packed})
 
-    rows = with_texts(sample, _inputs(docs)).mapInPandas(run, "doc_id long, quality int, views binary").toPandas()
+    sample = with_texts(hashed_sample(labelled, LABELLED_ROWS), _inputs(docs))
+    rows = sample.mapInPandas(run, "doc_id long, quality int, views binary").toPandas()
     rows = rows.sort_values(["doc_id", "views"])
     y = rows["quality"].to_numpy()
-    if len(set(y[y >= 0])) < 2:
+    if len(set(y)) < 2:
         return None
     views = np.frombuffer(b"".join(rows["views"]), dtype="float32").reshape(len(rows), -1)
-    return co_train(views[:, :TEXT_DIM], views[:, TEXT_DIM:], y)
+    return co_train(views[:, :TEXT_DIM], views[:, TEXT_DIM:], y, lambda weights: confident_losses(docs, weights))
 
 
 def _inputs(docs: DataFrame) -> DataFrame:

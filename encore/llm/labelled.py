@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,21 @@ def logit(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
+@dataclass
+class LossSums:
+    """The logistic loss of many rows near ``at``: its gradient and curvature there."""
+
+    at: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
+    rows: float
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12, given: LossSums | None = None) -> np.ndarray:
     """Weights of a ridge logistic regression by Newton steps; the last one is the intercept.
 
+    ``given`` adds the loss of further rows, which together weigh no more than ``y``.
+
     Pseudo-rows of half a success and half a failure keep the intercept finite
     when only one class is present.
     """
@@ -36,10 +50,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     w = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
+    share = min(1.0, len(y) / given.rows) if given and given.rows else 0.0
     for _ in range(steps):
         p = sigmoid(x @ w)
         gradient = x.T @ (p - y) + penalty * w
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty), gradient)
+        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty)
+        if share:
+            gradient += share * (given.gradient + given.curvature @ (w - given.at))
+            curvature += share * given.curvature
+        step = np.linalg.solve(curvature, gradient)
         w -= step
         if np.abs(step).max() < 1e-6:
             break

@@ -12,6 +12,7 @@ from encore.llm import byte_bpe, cotraining, exact_dedup, html_text, jaccard, mi
 from encore.llm import quality_rules, substring_dedup, token_files, toxicity
 from encore.llm.boosted_trees import fit_trees
 from encore.llm.corpus import WORD
+from encore.llm.labelled import predict_logistic
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, component_id string, digest string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -200,12 +201,20 @@ def test_learned_scores_on_held_out_rows(spark):
     assert held and sum(r.predicted == truth[r.doc_id][1] for r in held) > 0.95 * len(held)
 
 
-def test_every_source_and_language_is_in_the_unlabelled_sample(spark):
-    rows = [(i, "en", "large") for i in range(5000)] + [(5000 + i, "de", f"small{i % 9}") for i in range(18)]
-    frame = spark.createDataFrame(rows, "doc_id long, lang string, source string")
-    drawn = [r.doc_id for r in cotraining.unlabelled_sample(frame, 100).collect()]
-    assert len(set(drawn)) == len(drawn) == 100
-    assert set(range(5000, 5018)) <= set(drawn)
+def test_views_learn_from_all_confident_documents(spark, docs):
+    rows = docs.collect()
+    text = np.array([cotraining.text_view(r.text or "") for r in rows])
+    meta = np.array([cotraining.metadata_view(r.lang, r.source, r.n_chars) for r in rows])
+    rnd = np.random.default_rng(3)
+    weights = [rnd.normal(0, 3, v.shape[1] + 1) for v in (text, meta)]
+    got = cotraining.confident_losses(docs.repartition(5), weights, confident=0.8)
+    chances = [predict_logistic(w, v) for w, v in zip(weights, (text, meta))]
+    for loss, v, p, other in zip(got, (text, meta), chances, chances[::-1]):
+        sure = np.abs(other - 0.5) >= 0.3
+        x = np.column_stack([v, np.ones(len(v))])[sure]
+        assert loss.rows == sure.sum() > 0
+        assert np.allclose(loss.gradient, x.T @ (p - (other > 0.5))[sure], atol=1e-5)
+        assert np.allclose(loss.curvature, (x * (p * (1 - p))[sure][:, None]).T @ x, atol=1e-5)
 
 
 def test_toxic_phrase_of_ordinary_words(spark):
