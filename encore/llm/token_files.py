@@ -35,8 +35,8 @@ SAMPLE_BYTES = 16_384
 DICTIONARY_BYTES = 65_536
 #: A block is closed once its payload has this size.
 BLOCK_BYTES = 4 << 20
-#: Texts handed to the tokenizer at once.
-TEXTS = 64
+#: Words whose ids a worker remembers, about 200 bytes each.
+CACHED_WORDS = 500_000
 
 BLOCKS = (
     "part int, block int, first_id long, last_id long, doc_ids array<long>, offsets array<long>, "
@@ -54,10 +54,40 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of each word.
+
+    The tokenizer never joins characters across blanks, tabs and line ends, so the
+    ids of a text are those of its words in a row.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        # On bytes, split() cuts at blanks and 0x09-0x0D alone.
+        words = text.encode().split()
+        new = [w for w in set(words) if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(set(words))
+        for at in range(0, len(new), 1000):
+            part = new[at : at + 1000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+#: One encoder per tokenizer and worker process, kept for all its tasks.
+_encoder = lru_cache(2)(WordEncoder)
+
+
 def _serialized(path: str, texts: list[str], end_id: int) -> Iterator[bytes]:
-    for i in range(0, len(texts), TEXTS):
-        for e in _tokenizer(path).encode_batch_fast(texts[i : i + TEXTS], add_special_tokens=False):
-            yield np.array([*e.ids, end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4").tobytes()
+    for text in texts:
+        yield _encoder(path).encode(text) + end
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -75,7 +105,8 @@ def _dictionary(data: bytes):
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode all documents and write them to the new folder ``path`` in ascending id order.
 
-    Every document ends with ``end_id``; a missing text has only that. Spark
+    Every document ends with ``end_id``; a missing text has only that. Rows with
+    the same ``doc_id`` are ordered by their text, and other columns are ignored. Spark
     writes the files, so lost tasks are repeated and any shared store will do.
     """
     spark = docs.sparkSession
@@ -114,7 +145,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield closed()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(encode, BLOCKS).write.parquet(f"{path}/blocks")
 
 

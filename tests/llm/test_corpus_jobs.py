@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -87,6 +88,17 @@ def test_bpe_of_many_words_beside_a_long_run():
             assert bpe.encode(text) == bpe.library.encode_ordinary(text)
 
 
+def test_words_encode_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    encoder, library = token_files.WordEncoder(path), token_files._tokenizer(path)
+    rnd = random.Random(6)
+    parts = ["the", "The", "it's", " ", " ", "\t", "\r\n", "\xa0", "\x1c", "\x85", "\u0301", "e", "\u03a3", "\u0130", "\u1100", "\u1161", "12", "!?", "'", "\u6f22", "<|endoftext|>", "\u3000", "\U0001f600"]
+    for _ in range(3000):
+        text = "".join(rnd.choices(parts, k=rnd.randrange(30)))
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer)
@@ -94,6 +106,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     want, start = [list(i) for i in map(lambda t: token_files._tokenizer(tokenizer).encode(t or "", add_special_tokens=False).ids, _texts())], 0
     for row, ids in zip(rows, want, strict=True):
         assert (row.start, row.n_tokens) == (start, len(ids) + 1)
+        assert row.ids_crc32 == zlib.crc32(np.array([*ids, 1], "<u4").tobytes())
         start += row.n_tokens
     assert token_files.read_document(spark, str(tmp_path / "t"), 7) == [*want[7], 1]
 
