@@ -18,6 +18,8 @@ from encore.llm.labelled import LossSums, fit_logistic, hashed_sample, logit, pr
 #: Labelled documents used for fitting, at most.
 LABELLED_ROWS = 12_000
 ROUNDS = 3
+#: Draws the labelled rows that calibrate.
+SEED = 11
 #: A view hands a document on when it is this sure of its label.
 CONFIDENT = 0.95
 #: Documents below this probability of good quality are rejected.
@@ -78,12 +80,15 @@ def co_train(
     """Fit both views on the labels ``y`` and on what each view learns from the other.
 
     ``exchange`` takes both views' weights and returns, per view, the loss over the
-    labels that the other view gives with confidence. A quarter of the labelled
-    rows is kept out of the fit and calibrates the combination.
+    labels that the other view gives with confidence. A quarter of the rows of each
+    label, drawn at random, is kept out of the fit and calibrates the combination;
+    with fewer than ten rows of a label, all rows serve both ends.
     """
-    rows = np.arange(len(y))
-    held = rows[::4] if len(rows) >= 40 else rows
-    train = np.setdiff1d(rows, held) if len(rows) >= 40 else rows
+    rows = np.random.default_rng(SEED).permutation(len(y))
+    held = np.sort(np.concatenate([part[: len(part) // 4] for part in (rows[y[rows] == 0], rows[y[rows] == 1])]))
+    train = np.setdiff1d(rows, held)
+    if np.bincount(y, minlength=2).min() < 10:
+        held = train = np.arange(len(y))
     weights = [fit_logistic(v[train], y[train]) for v in (text, meta)]
     for _ in range(rounds):
         given = exchange(weights)
