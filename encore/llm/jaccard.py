@@ -6,18 +6,21 @@ Documents are sets of hashed n-grams. Equal sets are one class, joined once.
    the part in which two linked sets must meet, so that only sets with a rare
    n-gram in common come together (``_prefixes``).
 2. Sets that meet are stored as a trie, common n-grams first. One walk over
-   it carries the overlap of the current path with every set of the block;
-   subtrees whose remaining length can't lift any set over the threshold are
-   skipped (``trie_links``).
+   it carries the overlap of the current path with the other sets; a subtree
+   is skipped as a whole if its remaining length can't lift any set over the
+   threshold, or if all sets that it could link are in one group already
+   (``trie_links``).
 3. Links become connected components.
 
 No step caps a group: n-grams in a large share of the sets are ordered last
-and never gathered by n-gram alone, and blocks beyond ``BLOCK_TOKENS`` are
-cut into tiles that cover every pair of parts.
+and never gathered by n-gram alone. Blocks beyond ``BLOCK_TOKENS`` or
+``BLOCK_SETS`` are cut by size, as linked sets are of similar size, and then
+into tiles that cover every pair of parts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,8 @@ from encore.llm.words import mix, split_words, window_hashes
 
 #: n-grams of the sets that one task compares.
 BLOCK_TOKENS = 4_000_000
+#: Sets that one task compares.
+BLOCK_SETS = 10_000
 #: n-grams in more than this share of the sets are ordered last.
 HEAVY_SHARE = 1 / 256
 
@@ -149,7 +154,7 @@ def trie_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     ``100 * |a & b| >= percent * |a | b|``.
     """
     m = len(sets)
-    root = np.arange(m)
+    group = np.arange(m)
     sizes = np.fromiter(map(len, sets), np.int64, m)
     values, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     place = np.empty(len(values), np.int64)
@@ -163,38 +168,41 @@ def trie_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     paths = [np.sort(ranks[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     paths = [p[: np.searchsorted(p, in_two)] for p in paths]
     # The trie in preorder: sorted paths, and the depth at which each leaves the one before.
-    order = sorted(range(m), key=lambda k: paths[k].astype(">u4").tobytes())
-    depth = np.zeros(m + 1, np.int64)
+    order = np.array(sorted(range(m), key=lambda k: paths[k].astype(">u4").tobytes()))
+    depth = np.zeros(m, np.int64)
     for k in range(1, m):
         a, b = paths[order[k - 1]], paths[order[k]]
         same = a[: len(b)] == b[: len(a)]
         depth[k] = len(same) if same.all() else int(np.argmin(same))
-
-    def find(k: int) -> int:
-        while root[k] != k:
-            root[k] = k = root[root[k]]
-        return k
-
-    stack = [(0, np.zeros(m, np.int64))]  # depth, overlap of the path so far with every set
-    for k in range(m):
-        me = order[k]
-        path = paths[me]
-        while stack[-1][0] > depth[k]:
-            top = stack.pop()
-            if stack[-1][0] < depth[k]:
-                # The branch lies inside this run: count the run's first part alone.
-                stack.append((int(depth[k]), stack[-1][1] + _overlap(path[stack[-1][0] : depth[k]], begin, holders, m)))
-            del top
-        at, overlap = stack[-1]
-        # What is left of this path bounds every overlap below it.
-        best = overlap + np.minimum(len(path) - at, sizes - overlap)
-        if np.count_nonzero((100 + percent) * best >= percent * (sizes + sizes[me])) > 1:
-            overlap = overlap + _overlap(path[at:], begin, holders, m)
-            stack.append((len(path), overlap))
-            for other in np.flatnonzero((100 + percent) * overlap >= percent * (sizes + sizes[me])).tolist():
-                a, b = find(me), find(other)
-                root[max(a, b)] = min(a, b)
-    return np.array([find(k) for k in range(m)])
+    lengths = np.fromiter((len(paths[k]) for k in order), np.int64, m)
+
+    # Subtrees to visit: their leaves, the depth of the node above, the sets
+    # that may still link with a leaf, and the overlap of the path with those.
+    stack = [(0, m, 0, np.arange(m), np.zeros(m, np.int64))]
+    while stack:
+        low, high, at, others, overlap = stack.pop()
+        leaves = order[low:high]
+        # What is left of the longest path bounds every overlap in the subtree.
+        best = np.minimum(overlap + (lengths[low:high].max() - at), sizes[others])
+        able = (100 + percent) * best >= percent * (sizes[others] + sizes[leaves].min())
+        others, overlap = others[able], overlap[able]
+        if not len(others) or ((group[others] == group[leaves[0]]).all() and (group[leaves] == group[leaves[0]]).all()):
+            continue  # no link in the whole subtree, or none that joins two groups
+        path = paths[leaves[0]]
+        to = int(depth[low + 1 : high].min()) if high - low > 1 else len(path)
+        if to > at:
+            overlap = overlap + _overlap(path[at:to], begin, holders, m)[others]
+        if high - low > 1:
+            cuts = [low, *(np.flatnonzero(depth[low + 1 : high] == to) + low + 1).tolist(), high]
+            # The largest subtree comes last, so that few overlaps wait at a time.
+            for a, b in sorted(zip(cuts[:-1], cuts[1:]), key=lambda c: c[0] - c[1]):
+                stack.append((a, b, to, others, overlap))
+            continue
+        linked = others[(100 + percent) * overlap >= percent * (sizes[others] + sizes[leaves[0]])]
+        joined = np.unique(group[np.append(linked, leaves)])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    return group
 
 
 def _overlap(path: np.ndarray, begin: np.ndarray, holders: np.ndarray, m: int) -> np.ndarray:
@@ -223,6 +231,34 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"src": names[linked], "dst": names[root[linked]]})
 
 
+def _parts(members: DataFrame, *block: str) -> DataFrame:
+    """Blocks too large for one task, and the parts to cut them into.
+
+    At most one row per ``BLOCK_TOKENS`` n-grams or ``BLOCK_SETS`` sets, so the
+    table is small enough for every task.
+    """
+    load = F.greatest(F.sum("n") / BLOCK_TOKENS, F.count("*") / BLOCK_SETS)
+    return F.broadcast(members.groupBy(*block).agg(F.ceil(load).cast("int").alias("parts")).where("parts > 1"))
+
+
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
+    """``(hub, band, a, b, set_id)``: the sets that each task compares.
+
+    Takes ``hub, set_id, n``. Sizes of linked sets differ by less than the
+    width of a band, so each set of a large block joins its own band and the
+    one below.
+    """
+    width = math.log(100 / percent) + 0.001
+    band = F.floor(F.log("n") / width).cast("int")
+    bands = F.when(F.col("parts").isNull(), F.array(F.lit(-2))).otherwise(F.array(band - 1, band))
+    banded = members.join(_parts(members, "hub"), "hub", "left").select("hub", "set_id", "n", F.explode(bands).alias("band"))
+    parts = _parts(banded.where("band > -2"), "hub", "band")
+    cut = banded.join(parts, ["hub", "band"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    cut = cut.withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return cut.select("hub", "band", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"), "set_id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of
     ``percent`` / 100 or more, exactly.
@@ -251,11 +287,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grams = docs.join(wanted, "doc_id").mapInArrow(lambda b: _sets(b, words), "set_id long, found long, grams array<long>")
     grams = grams.where("set_id = found").dropDuplicates(["set_id"]).drop("found")
 
-    parts = members.join(sets, "set_id").groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("parts"), F.count("*").alias("sets")).where("sets > 1")
-    mine = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    tiles = members.join(parts, "hub").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = tiles.select("hub", "set_id", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"))
-    links = tiles.join(grams, "set_id").groupBy("hub", "a", "b").applyInArrow(lambda t: _links(t, percent), "src long, dst long")
+    tiles = _tiles(members.join(sets.select("set_id", "n"), "set_id"), percent)
+    links = tiles.join(grams, "set_id").groupBy("hub", "band", "a", "b").applyInArrow(lambda t: _links(t, percent), "src long, dst long")
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     least_id = groups.join(sets, "set_id").groupBy("component").agg(F.min("rep").alias("component_id"))

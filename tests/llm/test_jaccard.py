@@ -41,9 +41,10 @@ def made_up_corpus(seed, families=12, copies=9):
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("seed,block,heavy", [(1, 4_000_000, 1 / 256), (2, 700, 1 / 256), (3, 4_000_000, 0.05)])
-def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, block, heavy):
+@pytest.mark.parametrize("seed,block,most,heavy", [(1, 4_000_000, 10_000, 1 / 256), (2, 700, 10_000, 1 / 256), (3, 4_000_000, 10_000, 0.05), (4, 4_000_000, 3, 1 / 256)])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, block, most, heavy):
     monkeypatch.setattr(jaccard, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", most)
     monkeypatch.setattr(jaccard, "HEAVY_SHARE", heavy)
     rows = made_up_corpus(seed)
     docs = spark.createDataFrame([(i, t, i, 0) for i, t in rows], "doc_id long, text string, component_id long, set_id long")
@@ -64,6 +65,19 @@ def test_trie_links_equal_all_pairs():
         assert jaccard.trie_links(sets, 80).tolist() == root
 
 
+def test_large_blocks_keep_sets_at_the_threshold_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 2)
+    sizes = [(k, n) for k, n in enumerate([1, 4, 5, 8, 10, 16, 20, 64, 80, 100, 125, 4000, 5000])]
+    members = spark.createDataFrame([(7, k, n) for k, n in sizes] + [(8, 1, 4)], "hub long, set_id long, n long")
+    tiles = {}
+    for r in jaccard._tiles(members, 80).collect():
+        tiles.setdefault((r.hub, r.band, r.a, r.b), set()).add(r.set_id)
+    for a, n in sizes:
+        for b, o in sizes:
+            assert not 0.8 * n <= o <= n or any({a, b} <= t for t in tiles.values())
+    assert tiles[8, -2, 0, 0] == {1}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     out = jaccard.near_duplicates(docs)
