@@ -1,5 +1,6 @@
 """Corpus jobs against brute-force versions, round trips and labels, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import time
@@ -183,6 +184,36 @@ def test_trees_keep_their_direction():
     assert (np.diff(fit_trees(x, y, [1, 0]).predict(line)) >= -1e-12).all()
 
 
+def test_quality_counts_equal_a_plain_count(spark, docs):
+    """Every pair of windows and of lines is compared; some made-up texts repeat passages that overlap."""
+    extra = ["a b c d e a b c d e a b", "x " * 9, "x " * 10, "l 1\nl 1\n \n \nl 1\r\nl 1", "# $%& <|>*\xa0#", "q w e r t " + "y u i o p " * 2]
+    rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()] + [(900 + k, t) for k, t in enumerate(extra)]
+    want = {}
+    for i, text in rows:
+        words, lines = WORD.findall(text or ""), (text or "").split("\n")
+        windows = [words[k : k + 5] for k in range(len(words) - 4)]
+        repeated = {k + d for k, w in enumerate(windows) if windows.count(w) > 1 for d in range(5)}
+        same = sum(bool(WORD.search(x)) and x in lines[:k] for k, x in enumerate(lines))
+        symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        want[i] = (len(words), len("".join(words)), symbols, same, len(repeated), failed)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    none = spark.createDataFrame([], LABELS)
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(frame, none).collect()}
+    assert {i: tuple(r)[1:7] for i, r in got.items()} == want
+    assert all(r.kept != r.base_failed for r in got.values())  # without labels the counts decide alone
+
+
+def test_digests_of_ids_and_texts(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    library = byte_bpe.ByteBpe.from_file(path).library
+    want = {}
+    for i, text in enumerate(t or "" for t in _texts()):
+        ids = np.array(library.encode_ordinary(text), "<u4")
+        want[i] = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+    assert {r[0]: tuple(r)[1:4] for r in byte_bpe.token_digests(docs, path).collect()} == want
+
+
 def test_distinct_share_covers_the_whole_text():
     clean = [f"w{i % 300}" for i in range(1000)]
     assert quality_rules.distinct_share(clean) == quality_rules.distinct_share(clean[:200]) == 1
