@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.tables import read_corpus_table, written
+from encore.llm.corpus import read, stored
 
 #: Ends a piece. Words never contain it, since it is one of the marks that texts are split at.
 END = b"."
@@ -158,7 +158,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, group_occurrences: int = GRO
     that occur ``least`` times or more; ``c`` is null in phrases of two words."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = texts.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words = written(words, "collocations")
+    words = stored(words, "collocations")
     total = words.agg(F.sum("n")).first()[0] or 0
     # At most total / group_occurrences words exceed the budget of a group.
     frequent = defaultdict(set)
@@ -172,7 +172,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, group_occurrences: int = GRO
         lambda t: _subtrees(t, frequent, least), "lang string, a binary, b binary, c binary, n long"
     )
     phrases = found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return words, written(phrases, "collocations")
+    return words, stored(phrases, "collocations")
 
 
 def collocations(docs: DataFrame, least: int = 10, top: int = 2000, group_occurrences: int = GROUP_OCCURRENCES) -> DataFrame:
@@ -221,4 +221,4 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, group_occurr
 
 def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of each language of the corpus."""
-    return collocations(read_corpus_table(spark, data_dir, "documents"))
+    return collocations(read(spark, data_dir, "documents"))

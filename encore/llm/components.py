@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.tables import written
+from encore.llm.corpus import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains. Self links and repeated edges are fine; no edges give no rows.
     """
     edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    edges = written(edges.distinct(), "components")
+    edges = stored(edges.distinct(), "components")
     before = None
     while True:
         both = edges.union(edges.select("dst", "src"))
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = edges.groupBy("src").agg(F.min("dst").alias("low"))
         linked = edges.join(low, "src")
         edges = linked.select(F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("low").alias("dst"))
-        edges = written(edges.where("src != dst").distinct(), "components")
+        edges = stored(edges.where("src != dst").distinct(), "components")
         state = edges.agg(F.count("*"), F.expr("sum(cast(src as decimal(38,0)) * 3 + dst)"), F.expr("bit_xor(xxhash64(src, dst))")).first()
         if state == before:
             return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.tables import written
+from encore.llm.corpus import stored
 
 #: Conversations, and about so many turns, that are indexed at a time.
 SHARD_CONVERSATIONS = 4096
@@ -165,7 +165,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role.alias("role"), turn_id.alias("turn_id"), n_bytes.alias("n_bytes"))
     if conversations is not None:
         rows = rows.unionByName(conversations.select(F.col("conv_id").cast("long")).distinct(), allowMissingColumns=True)
-    rows = written(rows.where("conv_id is not null"), "conversation_trie")
+    rows = stored(rows.where("conv_id is not null"), "conversation_trie")
     in_order = rows.repartitionByRange("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "turn_id")
     nodes = in_order.select("conv_id", "turn_id", "n_bytes").mapInArrow(lambda b: _shards(b, shard_conversations), NODES)
 
@@ -176,7 +176,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
         "childless": ~F.max("goes_on").over(same),
         "shards_ending": F.count(F.when(F.size("ends") > 0, 1)).over(same),
     }
-    nodes = written(nodes.withColumns(everywhere), "conversation_trie")
+    nodes = stored(nodes.withColumns(everywhere), "conversation_trie")
     parts = nodes.repartition("shard").sortWithinPartitions("shard", "node").mapInArrow(_subtree_sums, PARTS)
     split_ends = nodes.where("shards_ending > 1 and size(ends) > 0").select("name", "ends").repartition("name")
     split_ends = split_ends.sortWithinPartitions("name", F.col("ends")[0]).mapInArrow(_joined_ends, "name binary, ends_sha256 string")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
-from encore.llm.tables import read_corpus_table, written
+from encore.llm.corpus import read, stored
 from encore.llm.words import mix, split_words, window_hashes
 
 #: n-grams of the sets that one task compares.
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     the result and takes the component of its set.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = written(docs.mapInArrow(lambda b: _profiles(b, words, percent), "doc_id long, n long, set_id long, gram long"), "near_duplicates")
+    found = stored(docs.mapInArrow(lambda b: _profiles(b, words, percent), "doc_id long, n long, set_id long, gram long"), "near_duplicates")
     profiles = found.where("set_id is not null").drop("gram")
     sets = profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.max("n").alias("n"))
     # At most (n-grams looked at per set) / HEAVY_SHARE values, whatever the corpus size.
@@ -279,9 +279,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     common = found.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     heavy = np.sort(np.array([r.gram for r in common.select("gram").collect()], np.int64).view(np.uint64))
 
-    prefixes = written(_prefixes(docs, words, percent, heavy), "near_duplicates")
+    prefixes = stored(_prefixes(docs, words, percent, heavy), "near_duplicates")
     hubs = prefixes.groupBy("gram").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = written(prefixes.join(hubs, "gram").select("hub", "set_id").distinct(), "near_duplicates")
+    members = stored(prefixes.join(hubs, "gram").select("hub", "set_id").distinct(), "near_duplicates")
 
     wanted = members.select("set_id").distinct().join(sets, "set_id").select("set_id", F.col("rep").alias("doc_id"))
     grams = docs.join(wanted, "doc_id").mapInArrow(lambda b: _sets(b, words), "set_id long, found long, grams array<long>")
@@ -308,4 +308,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on 5-word shingles at 0.8."""
-    return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicates(read(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.tables import read_corpus_table
+from encore.llm.corpus import read
 
 #: Vectors of one block at most, on average; a task holds one block.
 BLOCK_VECTORS = 100_000
@@ -202,6 +202,6 @@ def quantised(vector: Column, scale: int = 64) -> Column:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
-    table = read_corpus_table(spark, data_dir, "embeddings")
+    table = read(spark, data_dir, "embeddings")
     vectors = table.select("vec_id", quantised(F.col("embedding")).alias("vector"))
     return top_k_by_product(vectors, F.col("vec_id") % 20 == 0)
