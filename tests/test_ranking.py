@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from encore.operators import evaluation as ev
+from encore.operators import retrieval
 from encore.operators.recommend import recommend
 from encore.operators.retrieval import top_k_items
 
@@ -31,6 +32,35 @@ def test_top_k_matches_brute_force(spark, items_per_block):
         assert sorted(got.get(u, [])) == want
 
 
+def test_search_skips_blocks_that_cannot_reach_a_list(spark, monkeypatch):
+    """Few popular items have long factors; the blocks of the others are left out."""
+    rng = np.random.default_rng(5)
+    V = rng.normal(size=(4000, 6)) / np.arange(1, 4001)[:, None]
+    V[3000:3100] = V[2999]  # equal rows cannot be cut
+    U = rng.normal(size=(60, 6))
+    U[7] = 0  # every item ties
+    ks = np.where(np.arange(60) == 9, 500, 5)  # more than a block holds
+    users = spark.createDataFrame([(u, U[u].tolist(), int(ks[u])) for u in range(60)], "user_id bigint, features array<double>, k bigint")
+    items = spark.createDataFrame([(i, V[i].tolist()) for i in range(4000)], "item_id bigint, features array<double>")
+    exclude = spark.createDataFrame([(u, i) for u in range(60) for i in range(u % 3, 90, 3)], "user_id bigint, item_id bigint")
+    visits, leaders = [], retrieval._leaders
+
+    def counted(asked, *rest):
+        visits.extend((r["user_id"], r["n"]) for r in asked.select("user_id", F.size("blocks").alias("n")).collect())
+        return leaders(asked, *rest)
+
+    monkeypatch.setattr(retrieval, "_leaders", counted)
+    got = {}
+    for r in top_k_items(users, items, exclude, items_per_block=50).orderBy("user_id", "position").collect():
+        got.setdefault(r["user_id"], []).append(r["item_id"])
+    for u in range(60):
+        scores = V @ U[u]
+        left = [i for i in range(4000) if i >= 90 or i % 3 != u % 3]
+        assert got[u] == sorted(left, key=lambda i: (-scores[i], i))[: ks[u]]
+    # Of about 80 blocks; the users 7 and 9 need them all.
+    assert sum(n for u, n in visits if u not in (7, 9)) < 58 * 20
+
+
 # Rank-1 factors: every user [1]; item 6 has no factor; item 10 is not in the catalog.
 ITEM_FACTOR = {10: 11, 9: 10, 1: 9, 2: 8, 4: 7, 8: 6, 3: 5, 5: 4, 7: 4}
 TRAIN = {1: [9], 2: [9], 3: [1, 9], 4: [1, 2, 3, 4, 8, 9], 5: [1, 2, 3, 4, 5, 8, 9]}
