@@ -36,6 +36,20 @@ def test_similar_artists_equal_brute_force(spark, block, part_users, n):
     assert sorted(map(tuple, got.collect())) == most_similar(listeners, n, 2)
 
 
+@pytest.mark.parametrize("long_list,least", [(10, 2), (25, 1), (60, 3)])
+def test_users_who_play_nearly_everything(spark, long_list, least):
+    """Their lists are never paired up, not even for artists that nobody else shares."""
+    rng = random.Random(long_list)
+    plays = {(u, rng.randint(0, 60)) for u in range(60) for _ in range(rng.randint(0, 12))}
+    plays |= {(100 + u, a) for u in range(11) for a in range(200) if rng.random() < 0.1 * (u + 1)}
+    listeners = {}
+    for user, artist in plays:
+        listeners.setdefault((artist * 37) % 211, set()).add(user)
+    df = spark.createDataFrame([(u, a) for a, users in listeners.items() for u in users], "user_id long, artist_id long")
+    got = similarity.similar_artists(df, 4, least, block_artists=50, long_list=long_list)
+    assert sorted(map(tuple, got.collect())) == most_similar(listeners, 4, least)
+
+
 def test_no_similar_artists(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "user_id long, artist_id long")
     assert similarity.similar_artists(df).collect() == []
