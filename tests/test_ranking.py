@@ -61,6 +61,26 @@ def test_search_skips_blocks_that_cannot_reach_a_list(spark, monkeypatch):
     assert sum(n for u, n in visits if u not in (7, 9)) < 58 * 20
 
 
+def test_blocks_stay_small_when_items_grow(spark):
+    """Twice the items make twice the blocks, so that a user's search does not grow with them."""
+    items = spark.range(6000).select(F.col("id").alias("item_id"), F.array(F.rand(3), F.rand(4)).alias("features"))
+    sizes = [r["count"] for r in retrieval._in_blocks(items, 6000, 4).groupBy("block").count().collect()]
+    assert max(sizes) <= 4
+
+
+def test_bounds_of_many_blocks_are_made_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    U, V = rng.normal(size=(50, 3)), rng.normal(size=(300, 3))
+    users = spark.createDataFrame([(u, U[u].tolist(), 4) for u in range(50)], "user_id bigint, features array<double>, k bigint")
+    items = spark.createDataFrame([(i, V[i].tolist()) for i in range(300)], "item_id bigint, features array<double>")
+    bounds = retrieval._Bounds(retrieval._in_blocks(items, 300, 10))
+    monkeypatch.setattr(retrieval, "CHUNK_SCORES", 7 * len(bounds.blocks))
+    features = users.toPandas()["features"]
+    parts = [part for (part,) in bounds.parts(features)]
+    assert [len(part) for part in parts] == [7] * 7 + [1]
+    assert np.allclose(np.concatenate([bounds(part) for part in parts]), bounds(features))
+
+
 # Rank-1 factors: every user [1]; item 6 has no factor; item 10 is not in the catalog.
 ITEM_FACTOR = {10: 11, 9: 10, 1: 9, 2: 8, 4: 7, 8: 6, 3: 5, 5: 4, 7: 4}
 TRAIN = {1: [9], 2: [9], 3: [1, 9], 4: [1, 2, 3, 4, 8, 9], 5: [1, 2, 3, 4, 5, 8, 9]}
