@@ -134,6 +134,18 @@ def test_unseen_candidates_exclude_training_pairs(hand, spark):
     assert got == want
 
 
+def test_unseen_candidates_are_listed_by_many_tasks(spark):
+    # Small tables come in one part.
+    users = spark.range(40).coalesce(1).withColumnRenamed("id", "user_id")
+    cands = spark.range(30).union(spark.range(5)).coalesce(1).withColumnRenamed("id", "artist_id")
+    train = users.select("user_id", (F.col("user_id") % 30).alias("artist_id"))
+    pairs = ev.unseen_candidates(users, cands, train, items_per_block=5, users_per_block=5)
+    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["user_id"], r["artist_id"]) for r in rows) == [(u, a) for u in range(40) for a in range(30) if a != u % 30]
+    # 48 small blocks of pairs; tasks planned by the bytes of the input would be one.
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_popularity_shortcut_equals_full_ranking(spark, sf_dir):
     from encore.plans.evaluation import prepare
 
